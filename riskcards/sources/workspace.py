@@ -10,6 +10,7 @@ explicit ``output_dir`` instead.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not d and sc.master.startswith("local"):
+        # A local-mode session runs on this machine only, so a fresh scratch folder
+        # is as shared as any; clusters must name their shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskcards-", dir="/tmp"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write tables need a shared folder; "
