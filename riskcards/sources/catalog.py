@@ -51,11 +51,14 @@ def roles_by_name(spark: SparkSession, columns: Sequence[str], catalog: DataFram
 def display_names(spark: SparkSession, names: DataFrame, catalog: DataFrame, name_col: str = "attribute") -> DataFrame:
     """Add ``display_name``: the catalog's clean name for ``name_col`` matched ignoring
     case (an exact match wins, then the smallest catalog name); unknown names keep
-    themselves."""
+    themselves. ``names`` may repeat a name; the lookup is built once per distinct name."""
     cat = catalog.select(
         F.col("ATTRIBUTE").alias("_cat_attr"), F.col("CLEAN_ATTRIBUTE").alias("_clean"), F.lower("ATTRIBUTE").alias("_key")
     )
-    j = names.join(F.broadcast(cat), F.lower(F.col(name_col)) == F.col("_key"), "left")
-    w = Window.partitionBy(name_col).orderBy((F.col("_cat_attr") != F.col(name_col)).asc_nulls_last(), F.col("_cat_attr"))
-    j = j.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return j.select(*names.columns, F.coalesce(F.col("_clean"), F.col(name_col)).alias("display_name"))
+    distinct = names.select(F.col(name_col).alias("_name")).distinct()
+    j = distinct.join(F.broadcast(cat), F.lower(F.col("_name")) == F.col("_key"), "left")
+    w = Window.partitionBy("_name").orderBy((F.col("_cat_attr") != F.col("_name")).asc_nulls_last(), F.col("_cat_attr"))
+    lookup = j.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
+        "_name", F.coalesce(F.col("_clean"), F.col("_name")).alias("display_name")
+    )
+    return names.join(F.broadcast(lookup), F.col(name_col) == F.col("_name"), "left").drop("_name")
