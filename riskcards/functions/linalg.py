@@ -113,3 +113,24 @@ def correlation_expr() -> "F.Column":
     ok = (n >= 2) & (vx > 1e-10 * F.col("sxx")) & (vy > 1e-10 * F.col("syy")) & (vx > 0) & (vy > 0)
     r = F.when(ok, cov / F.sqrt(vx * vy))
     return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+
+
+def least_squares(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
+    """Ordinary least squares of ``target`` on an intercept and ``features`` over rows
+    where all are non-null: ``[intercept, b_1, ..., b_p]``.
+
+    The normal equations come from the one-pass cross products of
+    :func:`complete_gram`, so the rows never leave the executors; a
+    pseudo-inverse solves them, which also copes with collinear features.
+    """
+    cols = list(features) + [target]
+    center = column_means(df, cols)
+    n, sums, cross = complete_gram(df, cols, center)
+    p = len(features)
+    # Cross products of the centered columns about their own means.
+    cov = cross - np.outer(sums, sums) / n
+    sxx, sxy = cov[:p, :p], cov[:p, p]
+    beta = np.linalg.pinv(sxx) @ sxy
+    mean = center + sums / n
+    intercept = mean[p] - float(mean[:p] @ beta)
+    return np.concatenate([[intercept], beta])

@@ -69,6 +69,28 @@ class Tree:
 
         return rec(0)
 
+    def path_ids_expr(self) -> Column:
+        """Array of the node ids on a row's path from the root to its leaf."""
+        paths: dict[int, list[int]] = {}
+
+        def walk(nid: int, path: list[int]) -> None:
+            nd = self.nodes[nid]
+            if nd.feature is None:
+                paths[nid] = path + [nid]
+                return
+            walk(nd.left, path + [nid])
+            walk(nd.right, path + [nid])
+
+        walk(0, [])
+
+        def rec(nid: int) -> Column:
+            nd = self.nodes[nid]
+            if nd.feature is None:
+                return F.array(*[F.lit(i) for i in paths[nid]])
+            return F.when(F.col(nd.feature) <= F.lit(float(nd.threshold)), rec(nd.left)).otherwise(rec(nd.right))
+
+        return rec(0)
+
     def path_conditions(self) -> dict[int, list[tuple[str, str, float]]]:
         """Leaf id to its conditions from the root: (feature, '<=' or '>', threshold)."""
         out: dict[int, list[tuple[str, str, float]]] = {}
@@ -220,6 +242,9 @@ def _poisson_from_uniform(u: np.ndarray) -> np.ndarray:
     return k
 
 
+_MASK64 = (1 << 64) - 1
+
+
 def _mix64(x: np.ndarray) -> np.ndarray:
     """splitmix64 finaliser over uint64 arrays."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -249,7 +274,7 @@ def forest_histograms(
             cols = {f: pdf[f].to_numpy(dtype=float) for f in feats}
             codes = {f: np.unique(v, return_inverse=True) for f, v in cols.items()}
             for t in range(n_trees):
-                h = _mix64(base ^ (np.uint64(t + 1) * np.uint64(0x9E3779B97F4A7C15)))
+                h = _mix64(base ^ np.uint64(((t + 1) * 0x9E3779B97F4A7C15) & _MASK64))
                 u = (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
                 wgt = _poisson_from_uniform(u).astype(float)
                 for f in feats:
