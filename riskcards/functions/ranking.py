@@ -160,10 +160,13 @@ def exact_quantiles(
             )
         ).alias("_z"),
     ).select(*groups, F.col("_z.qi").alias("_qi"), F.col("_z.c").alias("_below"))
-    w = Window.partitionBy(*groups, "_qi").orderBy("_v")
+    # Ties are counted first, so a heavily repeated value is one row here, not many.
+    distinct_in = in_bracket.groupBy(*groups, "_qi", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*groups, "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     ranked = (
-        in_bracket.join(below_long, groups + ["_qi"])
-        .withColumn("_pos", F.col("_below") + F.row_number().over(w) - 1)
+        distinct_in.join(below_long, groups + ["_qi"])
+        .withColumn("_first", F.col("_below") + F.coalesce(F.sum("_c").over(w), F.lit(0)))
+        .withColumn("_last", F.col("_first") + F.col("_c") - 1)
     )
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
     targets = stats.select(
@@ -173,12 +176,14 @@ def exact_quantiles(
     targets = targets.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("_p")).withColumn(
         "_r0", F.floor("_h").cast("long")
     ).withColumn("_r1", F.least(F.col("_r0") + 1, F.col("_n") - 1))
-    picked = ranked.join(targets.select(*groups, "_qi", "_r0", "_r1"), groups + ["_qi"]).where(
-        (F.col("_pos") == F.col("_r0")) | (F.col("_pos") == F.col("_r1"))
-    )
+
+    def has(r: str):
+        return (F.col("_first") <= F.col(r)) & (F.col(r) <= F.col("_last"))
+
+    picked = ranked.join(targets.select(*groups, "_qi", "_r0", "_r1"), groups + ["_qi"]).where(has("_r0") | has("_r1"))
     vals = picked.groupBy(*groups, "_qi").agg(
-        F.max(F.when(F.col("_pos") == F.col("_r0"), F.col("_v"))).alias("_x0"),
-        F.max(F.when(F.col("_pos") == F.col("_r1"), F.col("_v"))).alias("_x1"),
+        F.max(F.when(has("_r0"), F.col("_v"))).alias("_x0"),
+        F.max(F.when(has("_r1"), F.col("_v"))).alias("_x1"),
     )
     res = targets.join(vals, groups + ["_qi"], "left")
     frac = F.col("_h") - F.col("_r0")
