@@ -344,6 +344,46 @@ def fit_stump_forest(
     return stumps
 
 
+def _stump_margin(x: np.ndarray, feats: list[str], stumps: Sequence[Stump], base: float) -> np.ndarray:
+    """Margin of the stumps so far on a block of feature rows (numpy)."""
+    m = np.full(x.shape[0], base)
+    index = {f: i for i, f in enumerate(feats)}
+    for s in stumps:
+        if s.feature is None:
+            m += s.left
+        else:
+            m += np.where(x[:, index[s.feature]] <= s.threshold, s.left, s.right)
+    return m
+
+
+def _gradient_histogram(data: DataFrame, feats: list[str], stumps: Sequence[Stump], base: float) -> pd.DataFrame:
+    """Gradient and Hessian sums of log loss per ``(feature, value)`` under the current
+    margin. Each partition reduces its rows to at most features x values partial sums;
+    the partials are summed on the driver, so a round is one stage with no shuffle."""
+    schema = T.StructType(
+        [T.StructField("feature", T.StringType()), T.StructField("value", T.DoubleType()),
+         T.StructField("g", T.DoubleType()), T.StructField("h", T.DoubleType())]
+    )
+    model = list(stumps)
+
+    def part(batches):
+        for pdf in batches:
+            x = pdf[feats].to_numpy(dtype=float)
+            n, e = pdf["_n"].to_numpy(dtype=float), pdf["_e"].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-_stump_margin(x, feats, model, base)))
+            g, h = n * p - e, n * p * (1.0 - p)
+            for j, f in enumerate(feats):
+                uniq, inv = np.unique(x[:, j], return_inverse=True)
+                yield pd.DataFrame({
+                    "feature": f, "value": uniq,
+                    "g": np.bincount(inv, weights=g, minlength=len(uniq)),
+                    "h": np.bincount(inv, weights=h, minlength=len(uniq)),
+                })
+
+    parts = data.mapInPandas(part, schema).toPandas()
+    return parts.groupby(["feature", "value"], as_index=False)[["g", "h"]].sum()
+
+
 def fit_boosted_stumps(
     df: DataFrame,
     features: Sequence[str],
@@ -353,36 +393,26 @@ def fit_boosted_stumps(
     base_score: float = 0.5,
     reg_lambda: float = 1.0,
     min_child_weight: float = 1.0,
+    rows_per_partition: int = 50_000,
 ) -> tuple[list[Stump], float]:
     """Second-order boosting of monotone stumps on log loss.
 
-    Rows are collapsed to distinct feature vectors with counts once; each round is
-    one aggregate of gradient and Hessian sums per ``(feature, value)`` given the
-    margin of the stumps so far (compiled into one CASE chain per feature)."""
+    Rows are collapsed once to distinct feature vectors with row and event counts
+    (a grouped aggregate with map-side combining). Binned features have few
+    distinct vectors, so every later round works on that small table, whatever the
+    number of rows; each round is one pass computing gradient and Hessian sums per
+    ``(feature, value)`` under the margin of the stumps so far."""
     feats = list(features)
     base = math.log(base_score / (1 - base_score))
-    data = (
-        df.groupBy(*[F.col(f).cast("double").alias(f) for f in feats])
-        .agg(F.count(F.lit(1)).cast("double").alias("_n"), F.sum(F.col(label_col)).cast("double").alias("_e"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    collapsed = df.groupBy(*[F.col(f).cast("double").alias(f) for f in feats]).agg(
+        F.count(F.lit(1)).cast("double").alias("_n"), F.sum(F.col(label_col)).cast("double").alias("_e")
     )
+    n_vectors = collapsed.count()
+    data = collapsed.repartition(max(1, math.ceil(n_vectors / rows_per_partition))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stumps: list[Stump] = []
         for r in range(rounds):
-            contrib = additive_expr(stumps, feats)
-            margin = F.lit(base)
-            for c in contrib.values():
-                margin = margin + c
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-            g = F.col("_n") * p - F.col("_e")
-            hess = F.col("_n") * p * (1 - p)
-            pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in feats])
-            hist = (
-                data.select(g.alias("g"), hess.alias("h"), F.explode(pairs).alias("q"))
-                .groupBy("q.feature", "q.value")
-                .agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
-                .toPandas()
-            )
+            hist = _gradient_histogram(data, feats, stumps, base)
             best = None
             for f in feats:
                 hf = hist[hist["feature"] == f].sort_values("value")
@@ -401,8 +431,8 @@ def fit_boosted_stumps(
                     if gain > 1e-12 and (best is None or gain > best[0]):
                         best = (gain, f, (vals[k] + vals[k + 1]) / 2.0, wl, wr)
             if best is None:
-                gt, ht = hist[hist["feature"] == feats[0]]["g"].sum(), hist[hist["feature"] == feats[0]]["h"].sum()
-                v = -rate * gt / (ht + reg_lambda)
+                h0 = hist[hist["feature"] == feats[0]]
+                v = -rate * h0["g"].sum() / (h0["h"].sum() + reg_lambda)
                 stumps.append(Stump(r, None, 0.0, v, v))
             else:
                 _, f, thr, wl, wr = best
