@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ def fit_network(
     max_iter: int = 100,
     seed: int = 42,
     step_size: float = 0.03,
+    solver: str = "l-bfgs",
 ) -> PipelineModel:
     """Fit ``features -> hidden sigmoid units -> softmax over {0, 1}``."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
@@ -37,6 +37,7 @@ def fit_network(
         maxIter=max_iter,
         seed=seed,
         stepSize=step_size,
+        solver=solver,
         probabilityCol="_probability",
         rawPredictionCol="_raw",
         predictionCol="_prediction",

@@ -176,3 +176,29 @@ def test_pca_matches_numpy(spark, sf001):
     assert reduced.drop(full.index).isna().all().all()
     variance = pp.pca_variance_explained(spark, sf001).toPandas()
     assert math.isclose(variance["cum_pct"].iloc[-1], 100.0, rel_tol=1e-9)
+
+
+def test_models_grown_together_equal_single_fits(woe):
+    from riskcards.plans import tuning as tu
+
+    train = woe.where(F.col("dataset") == "Train")
+    counts = tu.collapsed(tu.with_folds(train, 3, "fold3"), "fold3")
+    tree = TR.fit_monotone_tree(train, tp.FEATURES, "TARGET", 3, 0.05)
+    many = TR.fit_monotone_trees(counts, tp.FEATURES, [TR.TreeSpec(2, 0.01, 0), TR.TreeSpec(3, 0.05, None)])
+    got = many[1]
+    assert sorted((n.node_id, n.feature, n.threshold, n.n, n.events) for n in got.nodes.values()) == sorted(
+        (n.node_id, n.feature, n.threshold, n.n, n.events) for n in tree.nodes.values()
+    )
+    stumps, base = TR.fit_boosted_stumps(train, tp.FEATURES, "TARGET", 12, 0.3, 0.5)
+    paths, base2 = TR.fit_boosted_paths(counts, tp.FEATURES, [(0.3, 1), (0.3, None)], 12)
+    assert base == base2
+    assert [(s.feature, round(s.threshold, 12)) for s in paths[1]] == [(s.feature, round(s.threshold, 12)) for s in stumps]
+    assert np.allclose([s.left for s in paths[1]], [s.left for s in stumps], atol=1e-12)
+
+
+def test_stratified_folds(woe):
+    from riskcards.plans import tuning as tu
+
+    pdf = tu.with_folds(woe.where(F.col("dataset") == "Train"), 5, "fold").toPandas()
+    sizes = pdf.groupby(["TARGET", "fold"]).size().unstack()
+    assert (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
