@@ -104,7 +104,41 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     probs: Sequence[float],
-    accuracy: int = 100_000,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value_col`` per group.
+
+    Returns ``(group..., q_index int, prob double, n bigint, quantile double)``; NULL
+    values are ignored and an empty group gives a NULL quantile. The quantile at
+    ``p`` is ``x[r] + (h - r)(x[r+1] - x[r])`` with ``h = (n-1)p``, ``r = floor(h)``
+    over the sorted values ``x`` (the mean of the middle two for the median of an
+    even count).
+
+    An approximate quantile pass brackets each needed rank with a narrow value
+    range; one counting pass finds how many values fall below the bracket, and only
+    the distinct values inside the bracket are ranked. A sketch can miss its stated
+    error, so the result is checked: if a needed rank fell outside its bracket, the
+    computation is repeated with a bracket ten times wider (the widest bracket is the
+    whole range, which is always exact). Memory never grows with the number of
+    distinct values, unlike an exact percentile aggregate.
+    """
+    eps = 3.0 / accuracy
+    while True:
+        res = _bracketed_quantiles(df, group_cols, value_col, probs, accuracy, eps).persist()
+        missed = res.where(F.col("quantile").isNull() & (F.col("n") > 0)).limit(1).count()
+        if not missed or eps >= 1.0:
+            return res
+        res.unpersist()
+        eps = min(1.0, eps * 10)
+
+
+def _bracketed_quantiles(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    probs: Sequence[float],
+    accuracy: int,
+    eps: float,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value_col`` per group.
 
@@ -122,7 +156,6 @@ def exact_quantiles(
     groups0 = list(group_cols)
     base = df.select(*groups0, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     base, groups = _with_const_key(base, groups0)
-    eps = 3.0 / accuracy
     lo_p = [max(0.0, p - eps) for p in probs]
     hi_p = [min(1.0, p + eps) for p in probs]
     stats = base.groupBy(*groups).agg(
