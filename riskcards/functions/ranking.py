@@ -122,14 +122,22 @@ def exact_quantiles(
     whole range, which is always exact). Memory never grows with the number of
     distinct values, unlike an exact percentile aggregate.
     """
+    groups = list(group_cols)
     eps = 3.0 / accuracy
-    while True:
-        res = _bracketed_quantiles(df, group_cols, value_col, probs, accuracy, eps).persist()
-        missed = res.where(F.col("quantile").isNull() & (F.col("n") > 0)).limit(1).count()
-        if not missed or eps >= 1.0:
-            return res
-        res.unpersist()
+    res = _bracketed_quantiles(df, groups, value_col, probs, accuracy, eps).persist()
+    while eps < 1.0:
+        missed = res.where(F.col("quantile").isNull() & (F.col("n") > 0))
+        if not missed.limit(1).count():
+            break
         eps = min(1.0, eps * 10)
+        if not groups:
+            res = _bracketed_quantiles(df, groups, value_col, probs, accuracy, eps).persist()
+            continue
+        # Only the groups that missed are computed again; their keys are few (one per group).
+        failed = missed.select(*groups).distinct()
+        again = _bracketed_quantiles(df.join(F.broadcast(failed), groups, "left_semi"), groups, value_col, probs, accuracy, eps)
+        res = res.join(F.broadcast(failed), groups, "left_anti").unionByName(again).persist()
+    return res
 
 
 def _bracketed_quantiles(
@@ -165,11 +173,16 @@ def _bracketed_quantiles(
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     )
-    # Widen the end brackets to the exact extremes.
+    # Widen the end brackets to the exact extremes. A group of at most 2 * accuracy values
+    # brackets its whole range: there the sketch's ranks are too coarse for the two
+    # neighbouring ranks an interpolated quantile needs.
+    small = F.col("_n") <= F.lit(2 * accuracy)
     stats = stats.select(
         *groups, "_n",
-        F.array(*[(F.col("_min") if lo_p[i] == 0.0 else F.col("_lo")[i]) for i in range(len(probs))]).alias("_lo"),
-        F.array(*[(F.col("_max") if hi_p[i] == 1.0 else F.col("_hi")[i]) for i in range(len(probs))]).alias("_hi"),
+        F.array(*[(F.col("_min") if lo_p[i] == 0.0 else F.when(small, F.col("_min")).otherwise(F.col("_lo")[i]))
+                  for i in range(len(probs))]).alias("_lo"),
+        F.array(*[(F.col("_max") if hi_p[i] == 1.0 else F.when(small, F.col("_max")).otherwise(F.col("_hi")[i]))
+                  for i in range(len(probs))]).alias("_hi"),
     )
     joined = base.join(F.broadcast(stats), groups)
     below = joined.groupBy(*groups).agg(
