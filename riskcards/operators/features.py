@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -65,9 +66,23 @@ class HistoryFeature:
         return c.alias(self.name)
 
 
+def prefilter(child: DataFrame, specs: Sequence[HistoryFeature]) -> DataFrame:
+    """Keep only child rows some spec can use, when that cannot change any result.
+
+    That holds when every spec has a row predicate and a no-row default, and count
+    specs default to 0: an entity whose rows all fail the predicates then gets the
+    same value whether its rows are dropped or kept. The filter reaches the scan, so
+    look-back windows and thresholds skip data instead of aggregating it."""
+    if not specs or any(s.where is None or s.default is None for s in specs):
+        return child
+    if any(s.kind == "count" and s.default != 0 for s in specs):
+        return child
+    return child.where(reduce(lambda a, b: a | b, [s.where for s in specs]))
+
+
 def aggregate_history(child: DataFrame, specs: Sequence[HistoryFeature], key: str = KEY) -> DataFrame:
     """One row per key of ``child`` with every spec's raw aggregate (one shuffle)."""
-    return child.groupBy(key).agg(*[s.aggregate() for s in specs])
+    return prefilter(child, specs).groupBy(key).agg(*[s.aggregate() for s in specs])
 
 
 def attach_history(
