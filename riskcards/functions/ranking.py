@@ -122,22 +122,64 @@ def exact_quantiles(
     whole range, which is always exact). Memory never grows with the number of
     distinct values, unlike an exact percentile aggregate.
     """
-    groups = list(group_cols)
+    groups0 = list(group_cols)
+    base = df.select(*groups0, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    base, groups = _with_const_key(base, groups0)
+    # Groups of at most 2 * accuracy values are ranked directly: a sketch's ranks are too
+    # coarse there for the two neighbouring ranks an interpolated quantile needs.
+    sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    small_keys = sizes.where(F.col("_n") <= F.lit(2 * accuracy)).select(*groups)
+    small = _small_group_quantiles(base.join(small_keys, groups, "left_semi"), groups, probs)
+    big = base.join(small_keys, groups, "left_anti")
     eps = 3.0 / accuracy
-    res = _bracketed_quantiles(df, groups, value_col, probs, accuracy, eps).persist()
+    res = _bracketed_quantiles(big, groups, "_v", probs, accuracy, eps).persist()
     while eps < 1.0:
         missed = res.where(F.col("quantile").isNull() & (F.col("n") > 0))
         if not missed.limit(1).count():
             break
         eps = min(1.0, eps * 10)
-        if not groups:
-            res = _bracketed_quantiles(df, groups, value_col, probs, accuracy, eps).persist()
-            continue
         # Only the groups that missed are computed again; their keys are few (one per group).
         failed = missed.select(*groups).distinct()
-        again = _bracketed_quantiles(df.join(F.broadcast(failed), groups, "left_semi"), groups, value_col, probs, accuracy, eps)
+        again = _bracketed_quantiles(big.join(F.broadcast(failed), groups, "left_semi"), groups, "_v", probs, accuracy, eps)
         res = res.join(F.broadcast(failed), groups, "left_anti").unionByName(again).persist()
-    return res
+    out = res.unionByName(small.select(*res.columns))
+    return out.drop("_all") if not groups0 else out
+
+
+def _small_group_quantiles(base: DataFrame, groups: list[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of groups with few values: distinct values with their counts are
+    ranked by a window per group (bounded by the group's size), and each value is
+    kept only for the quantiles whose two neighbouring ranks it covers."""
+    nq = len(probs)
+    d = base.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    d = d.withColumn("_first", F.coalesce(F.sum("_c").over(before), F.lit(0))).withColumn("_n", F.sum("_c").over(whole))
+    d = d.withColumn("_last", F.col("_first") + F.col("_c") - 1)
+    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
+
+    def r0(i):
+        return F.floor((F.col("_n") - 1).cast("double") * prob_arr[i]).cast("long")
+
+    def r1(i):
+        return F.least(r0(i) + 1, F.col("_n") - 1)
+
+    def covers(r):
+        return (F.col("_first") <= r) & (r <= F.col("_last"))
+
+    hits = F.filter(F.sequence(F.lit(0), F.lit(nq - 1)), lambda i: covers(r0(i)) | covers(r1(i)))
+    long = d.select(*groups, "_v", "_n", "_first", "_last", F.explode(hits).alias("_qi"))
+    vals = long.groupBy(*groups, "_qi").agg(
+        F.first("_n").alias("_n"),
+        F.max(F.when(covers(r0(F.col("_qi"))), F.col("_v"))).alias("_x0"),
+        F.max(F.when(covers(r1(F.col("_qi"))), F.col("_v"))).alias("_x1"),
+    )
+    p = prob_arr[F.col("_qi")]
+    frac = (F.col("_n") - 1).cast("double") * p - F.floor((F.col("_n") - 1).cast("double") * p)
+    q = F.when(frac == 0, F.col("_x0")).otherwise(F.col("_x0") + frac * (F.col("_x1") - F.col("_x0")))
+    return vals.select(
+        *groups, F.col("_qi").cast("int").alias("q_index"), p.alias("prob"), F.col("_n").alias("n"), q.alias("quantile")
+    )
 
 
 def _bracketed_quantiles(
@@ -173,16 +215,11 @@ def _bracketed_quantiles(
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     )
-    # Widen the end brackets to the exact extremes. A group of at most 2 * accuracy values
-    # brackets its whole range: there the sketch's ranks are too coarse for the two
-    # neighbouring ranks an interpolated quantile needs.
-    small = F.col("_n") <= F.lit(2 * accuracy)
+    # Widen the end brackets to the exact extremes.
     stats = stats.select(
         *groups, "_n",
-        F.array(*[(F.col("_min") if lo_p[i] == 0.0 else F.when(small, F.col("_min")).otherwise(F.col("_lo")[i]))
-                  for i in range(len(probs))]).alias("_lo"),
-        F.array(*[(F.col("_max") if hi_p[i] == 1.0 else F.when(small, F.col("_max")).otherwise(F.col("_hi")[i]))
-                  for i in range(len(probs))]).alias("_hi"),
+        F.array(*[(F.col("_min") if lo_p[i] == 0.0 else F.col("_lo")[i]) for i in range(len(probs))]).alias("_lo"),
+        F.array(*[(F.col("_max") if hi_p[i] == 1.0 else F.col("_hi")[i]) for i in range(len(probs))]).alias("_hi"),
     )
     joined = base.join(F.broadcast(stats), groups)
     below = joined.groupBy(*groups).agg(

@@ -16,7 +16,7 @@ from .common import ID, LABEL, SPLIT_SQL, applications_split, load
 # The five attributes of the fixed-bin scorecard and how each is binned.
 FIXED_BIN_ATTRIBUTES = ["EXT_SOURCE_2", "NAME_EDUCATION_TYPE", "NAME_INCOME_TYPE", "CODE_GENDER", "FLAG_OWN_CAR"]
 
-# Fixed logit coefficients of the reference scorecard on those WoE columns.
+# Fixed logit coefficients of the benchmark scorecard on those WoE columns.
 FIXED_COEFFICIENTS = {
     "EXT_SOURCE_2": -1.0,
     "NAME_EDUCATION_TYPE": -0.8,

@@ -72,7 +72,7 @@ def test_forest_does_not_depend_on_partitioning(woe):
 
 
 def _boost_by_rows(pdf: pd.DataFrame, feats: list[str], rounds: int, rate: float) -> tuple[list, float]:
-    """Row-level reference boosting: same split rule, computed directly on every row."""
+    """Row-level boosting written out directly: same split rule, computed on every row."""
     x = pdf[feats].to_numpy(float)
     y = pdf["TARGET"].to_numpy(float)
     margin = np.zeros(len(pdf))
