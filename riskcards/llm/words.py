@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000  # text handled at once; a longer document is a slice of its own
+SLICE_BYTES = 1_000_000  # text handled at once; a longer document is a slice of its own
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
