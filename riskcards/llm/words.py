@@ -55,6 +55,11 @@ def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def run_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of bytes."""
+    return _runs(_BYTE_CODES[text], starts, ends, _BASES[0])
+
+
 @dataclass
 class Words:
     """The words of a slice of documents, in order."""
@@ -63,6 +68,7 @@ class Words:
     starts: np.ndarray  # first byte of each word
     ends: np.ndarray  # byte after each word
     first: np.ndarray  # index of each document's first word; one more entry than documents
+    edges: np.ndarray  # first byte of each document; one more entry than documents
     hashes: np.ndarray  # 64-bit hash of each word
 
     def row(self) -> np.ndarray:
@@ -103,7 +109,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     opens[edges] = solid[edges]
     closes[edges[1:] - 1] = solid[edges[1:] - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(text, starts, ends, np.searchsorted(starts, offsets), _runs(_BYTE_CODES[text], starts, ends, _BASES[0]))
+    return Words(text, starts, ends, np.searchsorted(starts, offsets), offsets, run_hashes(text, starts, ends))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
