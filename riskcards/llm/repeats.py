@@ -63,10 +63,7 @@ def repeated_spans(windows: DataFrame) -> DataFrame:
     return later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
 
-CUT_ARROW = pa.schema([
-    ("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string()),
-    ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-])
+RANGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 CUT_ROWS = "doc_id long, n_words long, n_removed long, kept_text string, removed array<struct<start:int,end:int>>"
 
 
@@ -75,8 +72,10 @@ def cut_spans(docs: DataFrame, spans: DataFrame, keep_spacing: bool = False) ->
 
     Returns ``doc_id, n_words, n_removed, kept_text`` and ``removed``, the merged word ranges
     (end exclusive). Kept words are joined by one space; with ``keep_spacing`` every kept word
-    keeps the white space that follows it, and untouched documents stay as they are.
+    keeps the white space that follows it, and untouched documents stay as they are. A column
+    ``carried`` of ``docs`` is passed on.
     """
+    more = [c for c in docs.columns if c == "carried"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -107,11 +106,12 @@ def cut_spans(docs: DataFrame, spans: DataFrame, keep_spacing: bool = False) ->
                 else:
                     ranges.append([])
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].cast(pa.int64()), pa.array(np.diff(words.first).astype(np.int64)), pa.array(removed.astype(np.int64)), pa.array(texts, pa.string()), pa.array(ranges, CUT_ARROW.field("removed").type)],
-                schema=CUT_ARROW,
+                [part["doc_id"], pa.array(np.diff(words.first).astype(np.int64)), pa.array(removed.astype(np.int64)), pa.array(texts, pa.string()), pa.array(ranges, RANGES), *(part[c] for c in more)],
+                names=["doc_id", "n_words", "n_removed", "kept_text", "removed", *more],
             )
 
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(cut, CUT_ROWS)
+    schema = CUT_ROWS + "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in more)
+    return docs.join(spans, "doc_id", "left").mapInArrow(cut, schema)
 
 
 def _join(words: Words, a: int, b: int, keep: np.ndarray, keep_spacing: bool) -> str:

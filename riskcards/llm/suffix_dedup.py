@@ -55,15 +55,17 @@ def matching_suffixes(suffixes: DataFrame) -> DataFrame:
     return near.where("before IS NOT NULL OR after IS NOT NULL").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, carry: list[str] | None = None) -> DataFrame:
     """Cut every passage of ``min_words`` or more words that also starts earlier.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored. Returns one row
     per document: ``doc_id, n_words, n_removed, kept_text, removed``. The earliest occurrence
     stays. Kept words keep their white space, and untouched texts come back unchanged (null
-    stays null). Rows without an id lose nothing and take nothing from others.
+    stays null). Rows without an id lose nothing and take nothing from others. The columns that
+    ``carry`` names come back in a struct ``carried``.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     gram, choice, _ = _reach(min_words)
 

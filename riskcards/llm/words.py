@@ -21,6 +21,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_BARE = _LOWER.copy()
+_BARE[[b for b in range(128) if not chr(b).isalnum()]] = 32
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xA0761D6478BD642F)
 
@@ -90,8 +92,11 @@ class Words:
         return np.arange(count) + n <= last
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split every text into words; a null text has none. ``lower`` folds A-Z."""
+def split_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Words:
+    """Split every text into words; a null text has none.
+
+    ``lower`` folds A-Z; ``bare`` does too, and takes ASCII punctuation as white space.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -99,8 +104,8 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     data = texts.buffers()[2]
     text = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    if lower:
-        text = _LOWER[text]
+    if lower or bare:
+        text = (_BARE if bare else _LOWER)[text]
     solid = ~_SPACE[text]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
