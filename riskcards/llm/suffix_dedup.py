@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskcards.llm.repeats import WINDOW_ROWS, cut_spans, repeated_spans, window_rows
-from riskcards.llm.words import minimisers, slices, split_words
+from riskcards.llm.words import minimisers, mix, slices, split_words
 
 GRAM = 8  # words in a selecting gram
 MIN_WORDS = 50  # shortest passage that counts as a repeat
@@ -31,7 +31,12 @@ def _reach(min_words: int) -> tuple[int, int, int]:
 
 
 def sparse_suffixes(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``prefix, doc_id, start``: the selected suffixes with a hash of their first words."""
+    """``prefix, doc_id, start, settled``: the selected suffixes with a hash of their first words.
+
+    Of suffixes that begin alike within a slice of documents, one goes out to meet those of other
+    slices. The others are known to have a neighbour and go out under names of their own, so a
+    much repeated beginning does not gather in one task.
+    """
     gram, choice, prefix = _reach(min_words)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,19 +45,23 @@ def sparse_suffixes(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             _, chosen = minimisers(words.grams(gram), words.inside(min_words), choice)
             at = np.flatnonzero(chosen)
             row = words.row()[at]
+            doc, start = part["doc_id"].to_numpy()[row], at - words.first[row]
+            name, first, which, times = np.unique(words.grams(prefix)[at], return_index=True, return_inverse=True, return_counts=True)
+            own = mix(mix(doc.astype(np.uint64)) + start.astype(np.uint64))
+            own[first] = name
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words.grams(prefix)[at].view(np.int64)), pa.array(part["doc_id"].to_numpy()[row]), pa.array((at - words.first[row]).astype(np.int32))],
-                names=["prefix", "doc_id", "start"],
+                [pa.array(own.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(times[which] > 1)],
+                names=["prefix", "doc_id", "start", "settled"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(select, "prefix long, doc_id long, start int")
+    return docs.select("doc_id", "text").mapInArrow(select, "prefix long, doc_id long, start int, settled boolean")
 
 
 def matching_suffixes(suffixes: DataFrame) -> DataFrame:
     """``doc_id, starts``: suffixes whose neighbour in the sorted order begins with the same words."""
     order = Window.partitionBy("prefix").orderBy("doc_id", "start")
     near = suffixes.withColumn("before", F.lag("start").over(order)).withColumn("after", F.lead("start").over(order))
-    return near.where("before IS NOT NULL OR after IS NOT NULL").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    return near.where("settled OR before IS NOT NULL OR after IS NOT NULL").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, carry: list[str] | None = None) -> DataFrame:
