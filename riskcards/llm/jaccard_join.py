@@ -1,14 +1,15 @@
 """Link documents whose sets of five-word shingles overlap by a Jaccard similarity of 0.8 or more.
 
-A T-occurrence search: a partner of a document with ``n`` shingles shares at least ``0.8 n`` of
-them, so it stands in at least one of the inverted lists of any ``n // 5 + 1`` shingles. Those
-with the shortest lists are chosen. The short lists are merged by Spark's sorting shuffle; the
-long lists are never built, because a candidate's remaining shingles are probed by binary
-search in the sorted shingles of both texts.
-
-Equal sets are one class from the start, and within a list each class is first compared with
-the list's least class only. What that links needs no further comparison; all other pairs of a
-list follow. So groups of near copies cost one comparison each, and no link is lost.
+A partner of a document with ``n`` shingles shares at least ``0.8 n`` of them, so among any
+``n // 5 + 1 + n // 20`` of its inverted lists it stands in more than ``n // 20``. Those with the
+shortest lists are merged by Spark's sorting shuffle, and documents that meet others too rarely
+drop out, which are nearly all that have no partner. What still meets forms clusters.
+
+Within a cluster, a T-occurrence search (DivideSkip) finds the links: for each document the short
+inverted lists are merged and counted, and the few documents that occur often enough are looked
+up in the long lists by binary search. Large clusters are searched in pairs of blocks of bounded
+size. Only links between groups not joined yet are returned, so a group of copies never turns
+into all its pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from riskcards.sources.workspace import reliable_checkpoint
 
 SHINGLE = 5  # words
 PERCENT = 80  # least similarity, in hundredths
+BLOCK = 1_000_000  # shingles of a cluster that are searched together with as many others
+PROBES = 500_000  # looked up at once
 COMMON = 500_000  # most frequent shingles whose counts are sent to every task; they only order the lists
 
 
@@ -93,7 +96,7 @@ def common_shingles(docs: DataFrame, limit: int = COMMON) -> tuple[np.ndarray, n
 
 
 def short_lists(docs: DataFrame) -> DataFrame:
-    """``token, set_id, size``: the shortest inverted lists that every partner must meet in, lists of one left out."""
+    """``token, set_id, size``: the shortest inverted lists, without documents that meet others too rarely to have a partner."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,36 +105,91 @@ def short_lists(docs: DataFrame) -> DataFrame:
             size, name = _set_ids(row, token, part.num_rows)
             _, one = np.unique(name, return_index=True)  # copies within the slice are sent once
             first = np.cumsum(size) - size
-            use = (np.arange(len(row)) - first[row] <= size[row] // 5) & np.isin(row, one)
+            use = (np.arange(len(row)) - first[row] <= size[row] // 5 + size[row] // 20) & np.isin(row, one)
             row = row[use]
             yield pa.RecordBatch.from_arrays([pa.array(token[use].view(np.int64)), pa.array(name[row]), pa.array(size[row].astype(np.int32))], names=["token", "set_id", "size"])
 
     same = Window.partitionBy("token")
-    lists = docs.select("text").mapInArrow(post, "token long, set_id long, size int")
-    lists = lists.withColumn("least", F.min("set_id").over(same)).withColumn("most", F.max("set_id").over(same))
-    return lists.where("least < most").select("token", "set_id", "size").distinct()
 
-
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of set ids whose texts are similar enough."""
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            sets = []
-            for side in ("text", "other"):
-                row, token = shingle_sets(split_words(part[side], lower=True))
-                sets.append((np.searchsorted(row, np.arange(part.num_rows + 1)), token))
-            (cut_a, a), (cut_b, b) = sets
-            keep = np.zeros(part.num_rows, bool)
-            for i in range(part.num_rows):
-                x, y = a[cut_a[i] : cut_a[i + 1]], b[cut_b[i] : cut_b[i + 1]]
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                keep[i] = 100 * both >= PERCENT * (len(x) + len(y) - both)
-            yield part.select(["a", "b"]).filter(pa.array(keep))
-
-    left = pairs.join(texts.withColumnRenamed("set_id", "a"), "a")
-    right = texts.select(F.col("set_id").alias("b"), F.col("text").alias("other"))
-    return left.join(right, "b").select("a", "b", "text", "other").mapInArrow(probe, "a long, b long")
+    def shared(lists: DataFrame) -> DataFrame:
+        lists = lists.withColumn("least", F.min("set_id").over(same)).withColumn("most", F.max("set_id").over(same))
+        return lists.where("least < most").select("token", "set_id", "size")
+
+    lists = reliable_checkpoint(shared(docs.select("text").mapInArrow(post, "token long, set_id long, size int")).distinct())
+    for _ in range(2):  # lists that lose members may fall to one
+        able = lists.groupBy("set_id", "size").count().where("count > size div 20").select("set_id")
+        lists = shared(lists.join(able, "set_id", "left_semi"))
+    return lists
+
+
+def search_links(row: np.ndarray, token: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """Links that join ``n`` documents into their groups, given their shingle sets."""
+    size = np.bincount(row, minlength=n)
+    _, token = np.unique(token, return_inverse=True)
+    rank = np.argsort(np.argsort(size, kind="stable"), kind="stable")  # documents by size: partners are looked for among smaller ones
+    by_size = np.argsort(rank)
+    size = size[by_size]
+    kinds = int(token.max(initial=-1)) + 1
+    entries = np.sort(token * n + rank[row])  # inverted lists, each sorted by size of document
+    lists = np.concatenate(([0], np.cumsum(np.bincount(token, minlength=kinds))))
+    member = entries - np.repeat(np.arange(kinds) * n, np.diff(lists))
+    order = np.argsort(rank[row], kind="stable")
+    sets = np.split(token[order], np.cumsum(size)[:-1]) if n else []
+    group, links = np.arange(n), []
+    for q in range(n):
+        own = sets[q]
+        need = -(-PERCENT * size[q] // 100)
+        length = lists[own + 1] - lists[own]
+        own = own[np.argsort(length, kind="stable")]
+        skipped = min(need - 1, int(need / (np.log2(length.max() + 1) + 1)))  # long lists: counting is cheap, probing dear
+        short, long = own[: len(own) - skipped], own[len(own) - skipped :]
+        spans = lists[short + 1] - lists[short]
+        total = np.cumsum(spans)
+        met = member[np.repeat(lists[short] - total + spans, spans) + np.arange(total[-1])]
+        count = np.bincount(met[met < q], minlength=q)
+        able = np.flatnonzero(count >= need - skipped)
+        able = able[(100 * size[able] >= PERCENT * size[q]) & (group[able] != group[q])]
+        if not len(able):
+            continue
+        both = count[able]
+        for a in range(0, len(able), step := 1 + PROBES // (len(long) + 1)):
+            key = (long * n)[None, :] + able[a : a + step, None]
+            both[a : a + step] += (entries[np.minimum(np.searchsorted(entries, key), len(entries) - 1)] == key).sum(1)
+        for p in able[100 * both >= PERCENT * (size[q] + size[able] - both)]:
+            if group[p] != group[q]:
+                group[group == group[p]] = group[q]
+                links.append((int(by_size[p]), int(by_size[q])))
+    return links
+
+
+def _blocks(lists: DataFrame) -> DataFrame:
+    """``set_id, cluster, i, j``: the groups in which each document is searched.
+
+    Partners differ in size by a quarter at most, so clusters are formed within bands of size, and
+    each document joins two bands. A cluster too large for one search is dealt into blocks, and
+    every pair of blocks is searched.
+    """
+    band = F.floor(F.log("size") / float(np.log(1.26))).cast("int")
+    banded = lists.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("node", F.xxhash64("set_id", "band"))
+    least = banded.withColumn("least", F.min("node").over(Window.partitionBy("token", "band")))
+    clusters = components(least.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    placed = banded.select("node", "set_id", "size").distinct().join(clusters, "node")
+    blocks = placed.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    placed = placed.join(blocks, "component").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    return placed.select("set_id", F.col("component").alias("cluster"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
+def _search(group: pa.Table) -> pa.Table:
+    names = group["set_id"].to_numpy()
+    rows, tokens, at = [], [], 0
+    for part in slices(iter(group.select(["text"]).to_batches())):
+        row, token = shingle_sets(split_words(part["text"], lower=True))
+        rows.append(row + at)
+        tokens.append(token)
+        at += part.num_rows
+    links = np.array(search_links(np.concatenate(rows), np.concatenate(tokens), at), np.int64).reshape(-1, 2)
+    return pa.table({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -148,25 +206,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     owners = known.groupBy("set_id").agg(F.min("doc_id").alias("owner"))
     lists = reliable_checkpoint(short_lists(docs.where("text IS NOT NULL")))
 
-    needed = lists.select("set_id").distinct().join(owners, "set_id")
-    texts = reliable_checkpoint(docs.join(needed, docs.doc_id == needed.owner).select("set_id", "text").dropDuplicates(["set_id"]))
-
-    alike = f"100 * least(size, other_size) >= {PERCENT} * greatest(size, other_size)"
-    least = F.min(F.struct("set_id", "size")).over(Window.partitionBy("token"))
-    stars = lists.withColumn("least", least).select(F.col("set_id").alias("a"), "size", F.col("least.set_id").alias("b"), F.col("least.size").alias("other_size"))
-    stars = stars.where(f"a <> b AND {alike}").select("a", "b").distinct()
-    links = reliable_checkpoint(_linked(stars, texts))
-    groups = components(links)
-
-    # Lists that still hold more than one group: compare their documents across groups.
-    named = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    same = Window.partitionBy("token")
-    open_lists = named.withColumn("low", F.min("component").over(same)).withColumn("high", F.max("component").over(same)).where("low < high")
-    one = open_lists.select("token", F.col("set_id").alias("a"), "size", F.col("component").alias("group_a"))
-    other = open_lists.select("token", F.col("set_id").alias("b"), F.col("size").alias("other_size"), F.col("component").alias("group_b"))
-    rest = one.join(other, "token").where(f"a > b AND group_a <> group_b AND {alike}").select("a", "b").distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti")
-    groups = components(links.union(_linked(rest, texts)))
+    needed = _blocks(lists).join(owners, "set_id")
+    searched = docs.join(needed, docs.doc_id == needed.owner).select("set_id", "cluster", "i", "j", "text")
+    groups = components(searched.groupBy("cluster", "i", "j").applyInArrow(_search, "a long, b long"))
 
     member = owners.join(groups.withColumnRenamed("node", "set_id"), "set_id")
     first = member.groupBy("component").agg(F.min("owner").alias("component_id"))
