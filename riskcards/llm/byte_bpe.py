@@ -27,8 +27,8 @@ from riskcards.llm.words import Words, run_hashes, slices, split_words
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RARE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-SLICE = 6_000_000  # bytes of text whose pieces are encoded together
-REMEMBERED = 500_000  # stretches of text that a task keeps the ids of
+SLICE = 2_000_000  # bytes of text whose pieces are encoded together
+REMEMBERED = 250_000  # stretches of text that a task keeps the ids of
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +26,16 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xA0761D6478BD642F)
 
 
-@lru_cache(maxsize=6)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+_POWERS: dict[int, np.ndarray] = {}  # one table for each base, grown when a longer one is needed
 
 
-def _power_table(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of ``base`` and of its inverse modulo 2**64, at least ``length`` of each."""
-    size = 1 << max(16, int(length).bit_length())
-    return _powers(base, size), _powers(pow(base, -1, 2**64), size)
+def _powers(base: int, length: int) -> np.ndarray:
+    """Powers of ``base`` modulo 2**64, at least ``length`` of them."""
+    if len(_POWERS.get(base, ())) < length:
+        table = np.full(1 << max(16, int(length).bit_length()), base, np.uint64)
+        table[0] = 1
+        _POWERS[base] = np.cumprod(table, dtype=np.uint64, out=table)
+    return _POWERS[base]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -51,7 +49,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hash of ``values[start:end]`` for each run, independent of where the run lies."""
-    up, down = _power_table(base, len(values) + 1)
+    up, down = _powers(base, len(values) + 1), _powers(pow(base, -1, 2**64), len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
