@@ -30,3 +30,16 @@ def test_stream_resumes_without_loss_or_duplication(spark, sf0001):
     batch = wp.score_from_woe(spark, sf0001).toPandas().set_index("SK_ID_CURR").sort_index()
     got = got.set_index("SK_ID_CURR").sort_index()
     assert np.allclose(got[["logit", "score", "prob"]].to_numpy(), batch[["logit", "score", "prob"]].to_numpy())
+
+
+def test_table_in_a_folder_keeps_the_first_scorecard(spark, sf0001, tmp_path):
+    table = spark.read.parquet(f"{sf0001}/applications.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/data/applications.parquet")
+    out = f"{tmp_path}/out"
+    first = {r.SK_ID_CURR: r.score for r in ss.score_applications_stream(spark, f"{tmp_path}/data", output_dir=out).collect()}
+    assert len(first) == table.count()
+    # The batch table changes: new rows whose outcomes would give other bins.
+    table.selectExpr("* EXCEPT (SK_ID_CURR, TARGET)", "SK_ID_CURR + 10000000 AS SK_ID_CURR", "1 - TARGET AS TARGET").write.mode("append").parquet(f"{tmp_path}/data/applications.parquet")
+    both = {r.SK_ID_CURR: r.score for r in ss.score_applications_stream(spark, f"{tmp_path}/data", output_dir=out).collect()}
+    assert len(both) == 2 * len(first)
+    assert all(both[i] == both[i + 10_000_000] == s for i, s in first.items())
