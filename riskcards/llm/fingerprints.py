@@ -19,6 +19,7 @@ from riskcards.llm.words import mix
 RUN = 9  # characters
 PARTS = 32
 CHOSEN = 2  # runs hashed together in each part
+MAX_RANGES = 50_000  # of document ids; their bounds are sent to every task
 _BLOCK = 1 << 14  # runs ranked at once
 _MULTIPLIERS = np.random.default_rng(3).integers(1, 2**31, PARTS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -89,14 +90,14 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", run("text").alias("fingerprint"))
 
 
-def ordered_neighbours(docs: DataFrame, rows_per_range: int = 5_000) -> DataFrame:
+def ordered_neighbours(docs: DataFrame, rows_per_range: int = 1_000) -> DataFrame:
     """Deal documents out by ranges of ``doc_id``, each with the document that follows its range.
 
     Adds ``part`` and ``extra``; the extra row is the next range's first document (for the last
     range, the first of all). Only the range bounds go through the driver.
     """
     ids = docs.select("doc_id").where("doc_id IS NOT NULL")
-    ranges = max(1, ids.count() // rows_per_range)
+    ranges = max(1, min(MAX_RANGES, ids.count() // rows_per_range))
     bounds = sorted(set(ids.stat.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges))) if ranges > 1 else []
     table = docs.sparkSession.sparkContext.broadcast(np.array(bounds, np.int64))
 
