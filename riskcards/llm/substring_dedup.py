@@ -7,8 +7,8 @@ the count of a window that chose it, and no repeat is lost. Second pass: only wi
 estimate is two or more are shuffled and compared exactly.
 
 The merged sketch is a bitmap of ``2 * width`` bits (32 MB by default), whatever the size of
-the corpus; it separates well up to about ``width`` million-word grams. A fuller sketch lets more
-windows through to the exact pass but never changes the result, so raise ``width`` with the corpus.
+the corpus; it separates well up to about a billion words. A fuller sketch lets more windows
+through to the exact pass but never changes the result, so raise ``width`` with the corpus.
 """
 
 from __future__ import annotations
