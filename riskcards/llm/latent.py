@@ -20,17 +20,21 @@ from riskcards.llm.words import Words, slices, split_words
 WORD_TERMS, SHAPE_TERMS, ECHO_TERMS, LENGTH_TERMS = 320, 168, 1, 24  # the last shape term is for repeated words
 TERMS = WORD_TERMS + SHAPE_TERMS + LENGTH_TERMS
 
-_KIND = np.full(256, 3, np.int64)  # marks
+_DIGITS = 12  # bits that count one kind of byte; longer words run over into the next kind, each time alike
+_KIND = np.full(256, 3, np.uint64)  # marks
 _KIND[65:91], _KIND[97:123], _KIND[48:58], _KIND[128:] = 0, 1, 2, 4
+_ONE = np.uint64(1) << _KIND * np.uint64(_DIGITS)
 
 
 def _shapes(words: Words) -> np.ndarray:
     """A small number for how each word is written."""
-    kind = _KIND[words.text]
+    total = np.zeros(len(words.text) + 1, np.uint64)
+    np.cumsum(_ONE[words.text], out=total[1:])
+    counts = total[words.ends] - total[words.starts]
     shape = np.zeros(len(words.starts), np.uint64)
     for k, most in enumerate((2, 2, 2, 3, 1)):
-        total = np.r_[0, np.cumsum(kind == k)]
-        shape = shape * np.uint64(most + 1) + np.minimum(total[words.ends] - total[words.starts], most).astype(np.uint64)
+        own = counts >> np.uint64(k * _DIGITS) & np.uint64((1 << _DIGITS) - 1)
+        shape = shape * np.uint64(most + 1) + np.minimum(own, np.uint64(most))
     echo = np.zeros(len(shape), bool)
     echo[1:] = (words.hashes[1:] == words.hashes[:-1]) & words.inside(2)
     plain = np.uint64(SHAPE_TERMS - ECHO_TERMS)
@@ -43,8 +47,7 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     row = words.row()
     size = np.diff(words.first)
     out = np.zeros((n, TERMS), np.float32)
-    as_written = split_words(texts)
-    for low, width, term in ((0, WORD_TERMS, words.hashes), (WORD_TERMS, SHAPE_TERMS, _shapes(as_written))):
+    for low, width, term in ((0, WORD_TERMS, words.hashes), (WORD_TERMS, SHAPE_TERMS, _shapes(words))):
         at = row * width + (term % np.uint64(width)).astype(np.int64)
         part = np.log1p(np.bincount(at, minlength=n * width).reshape(n, width)[:, :width])
         out[:, low : low + width] = part / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)

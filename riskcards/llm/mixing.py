@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskcards.llm.latent import fit_projection, latent_vectors
 from riskcards.llm.words import slices, split_words
+from riskcards.sources.workspace import reliable_checkpoint
 
 AXES = ("source", "lang", "topic")
 TOPICS = 8
@@ -88,6 +89,7 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
         "doc_id", "source", "lang", _level(docs, "source").alias("level_source"), _level(docs, "lang").alias("level_lang"),
         topic_and_tokens(docs)("text").alias("found"),
     ).select("*", F.col("found.topic").cast("string").alias("level_topic"), F.col("found.n_tokens").alias("n_tokens"))
+    described = reliable_checkpoint(described)  # read twice below; holds no texts
     names = [f"level_{a}" for a in AXES]
     cells = described.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")).toPandas()  # at most (MAX_LEVELS + 1)^2 * TOPICS rows
     levels, shares = [], []

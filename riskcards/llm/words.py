@@ -64,7 +64,7 @@ def run_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 class Words:
     """The words of a slice of documents, in order."""
 
-    text: np.ndarray  # all bytes of the slice
+    text: np.ndarray  # all bytes of the slice, as written
     starts: np.ndarray  # first byte of each word
     ends: np.ndarray  # byte after each word
     first: np.ndarray  # index of each document's first word; one more entry than documents
@@ -102,9 +102,8 @@ def split_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Wor
     data = texts.buffers()[2]
     text = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    if lower or bare:
-        text = (_BARE if bare else _LOWER)[text]
-    solid = ~_SPACE[text]
+    folded = (_BARE if bare else _LOWER)[text] if lower or bare else text
+    solid = ~_SPACE[folded]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
     closes[:-1] &= ~solid[1:]
@@ -112,7 +111,7 @@ def split_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Wor
     opens[edges] = solid[edges]
     closes[edges[1:] - 1] = solid[edges[1:] - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(text, starts, ends, np.searchsorted(starts, offsets), offsets, run_hashes(text, starts, ends))
+    return Words(text, starts, ends, np.searchsorted(starts, offsets), offsets, run_hashes(folded, starts, ends))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
