@@ -9,14 +9,15 @@ spread evenly and the result is still exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .columns import hash_unit_key
 
 _ROWS_PER_BUCKET = 20_000
+_CUT_BITS = 16  # hash buckets that a cut is looked for in, as a power of two
 
 
 def seeded_rank(
@@ -52,6 +53,26 @@ def seeded_rank(
     return out
 
 
+def hash_cuts(df: DataFrame, id_col: str, seed: int, wanted: Callable[[Column], Column], class_col: str | None = None) -> DataFrame:
+    """``class, cut``: the last ``(hash(id, seed), id)`` among the first ``wanted(n)`` rows of each class of ``n`` rows.
+
+    Hash buckets are counted first, and only the rows of the one bucket that holds the cut
+    are ranked. Rows are then told apart by comparing them with the cut, so no other column
+    is shuffled. Null classes and classes of which no row is wanted have no cut.
+    """
+    key = F.col(class_col) if class_col else F.lit(0)
+    hashed = df.select(key.alias("class"), F.col(id_col).alias("_id"), hash_unit_key(id_col, seed).alias("_u")).where("class IS NOT NULL")
+    hashed = hashed.withColumn("_b", F.shiftright("_u", 60 - _CUT_BITS))
+    counts = hashed.groupBy("class", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy("class").orderBy("_b"))
+    total = F.sum("_c").over(Window.partitionBy("class"))
+    placed = counts.select("class", "_b", (upto - F.col("_c")).alias("_before"), upto.alias("_upto"), wanted(total).alias("_k"))
+    holding = placed.where("_before < _k AND _k <= _upto")
+    order = Window.partitionBy("class").orderBy("_u", "_id")
+    inside = hashed.join(F.broadcast(holding), ["class", "_b"]).withColumn("_rn", F.row_number().over(order))
+    return inside.where("_rn = _k - _before").select("class", F.struct("_u", "_id").alias("cut"))
+
+
 def _with_const_key(df: DataFrame, parts: list[str]) -> tuple[DataFrame, list[str]]:
     if parts:
         return df, parts
@@ -129,6 +150,7 @@ def exact_quantiles(
     # coarse there for the two neighbouring ranks an interpolated quantile needs.
     sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     small_keys = sizes.where(F.col("_n") <= F.lit(2 * accuracy)).select(*groups)
+    small_keys = F.broadcast(small_keys)  # like all tables with one row per group here
     small = _small_group_quantiles(base.join(small_keys, groups, "left_semi"), groups, probs)
     big = base.join(small_keys, groups, "left_anti")
     eps = 3.0 / accuracy
@@ -176,7 +198,7 @@ def _small_group_quantiles(base: DataFrame, groups: list[str], probs: Sequence[f
     )
     p = prob_arr[F.col("_qi")]
     frac = (F.col("_n") - 1).cast("double") * p - F.floor((F.col("_n") - 1).cast("double") * p)
-    q = F.when(frac == 0, F.col("_x0")).otherwise(F.col("_x0") + frac * (F.col("_x1") - F.col("_x0")))
+    q = F.when((frac == 0) | (F.col("_x0") == F.col("_x1")), F.col("_x0")).otherwise(F.col("_x0") + frac * (F.col("_x1") - F.col("_x0")))
     return vals.select(
         *groups, F.col("_qi").cast("int").alias("q_index"), p.alias("prob"), F.col("_n").alias("n"), q.alias("quantile")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import hash_unit_key
-from ..functions.ranking import seeded_rank
+from ..functions.ranking import hash_cuts
 
 TRAIN, TEST, TOTAL = "Train", "Test", "Total"
 
@@ -29,31 +29,30 @@ def split_train_test(
 
     Within each label value with ``n`` rows, exactly ``round(test_share * n)`` (half
     away from zero) rows are Test: those first in the order of ``hash(id, seed)``.
-    Rows with a null label get a null tag. The rank is computed with bucketed
-    windows (:func:`seeded_rank`), never one window over a whole class.
+    Rows with a null label get a null tag, and rows that repeat an id stay together. Rows are
+    compared with one cut per class (:func:`hash_cuts`), so the split adds no shuffle of ``df``.
     """
-    ranked = seeded_rank(df, id_col, seed, [label_col], rank_col="_split_rank")
-    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_class_n"))
     share = F.lit(Decimal(str(test_share)))
-    counts = counts.withColumn("_k", F.round(share * F.col("_class_n"), 0).cast("long"))
-    joined = ranked.join(F.broadcast(counts), ranked[label_col].eqNullSafe(counts[label_col]), "inner").drop(
-        counts[label_col]
-    )
-    tag = (
-        F.when(F.col(label_col).isNull(), F.lit(None).cast("string"))
-        .when(F.col("_split_rank") <= F.col("_k"), F.lit(TEST))
-        .otherwise(F.lit(TRAIN))
-    )
-    return joined.withColumn(dataset_col, tag).drop("_split_rank", "_class_n", "_k")
+    cuts = hash_cuts(df, id_col, seed, lambda n: F.round(share * n, 0).cast("long"), label_col)
+    cuts = cuts.select(F.col("class").alias("_class"), F.col("cut").alias("_cut"))
+    first = F.coalesce(_hash_order(id_col, seed) <= F.col("_cut"), F.lit(False))
+    tag = F.when(F.col(label_col).isNotNull(), F.when(first, TEST).otherwise(TRAIN))
+    joined = df.join(F.broadcast(cuts), F.col(label_col) == F.col("_class"), "left")
+    return joined.withColumn(dataset_col, tag).drop("_class", "_cut")
+
+
+def _hash_order(id_col: str, seed: int) -> Column:
+    return F.struct(hash_unit_key(id_col, seed).alias("_u"), F.col(id_col).alias("_id"))
 
 
 def sample_n(df: DataFrame, n: int, seed: int, id_col: str = "SK_ID_CURR") -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows without replacement, chosen by seeded hash.
 
-    Planned as a per-partition top-n followed by one merge (``TakeOrderedAndProject``),
-    so no task sorts the whole table.
+    Rows behind the cut are dropped where they are read, so about ``n`` rows are moved in all.
     """
-    return df.orderBy(hash_unit_key(id_col, seed), F.col(id_col)).limit(n)
+    cut = hash_cuts(df, id_col, seed, lambda rows: F.least(F.lit(n), rows)).select("cut")
+    chosen = df.join(F.broadcast(cut), _hash_order(id_col, seed) <= F.col("cut")).drop("cut")
+    return chosen.orderBy(hash_unit_key(id_col, seed), F.col(id_col)).limit(n)
 
 
 def select_cases(df: DataFrame, predicate: Column, k: int, id_col: str = "SK_ID_CURR") -> DataFrame:
