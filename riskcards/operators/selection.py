@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -115,15 +116,14 @@ def information_criterion(m: Candidate, k: float) -> float:
     return -2.0 * m.ll + k * (len(m.terms) + 1)
 
 
-def stepwise(data: DataFrame, feats: Sequence[str], k: float, max_steps: int | None = None) -> tuple[Candidate, list[dict]]:
+def stepwise(data: DataFrame, feats: Sequence[str], k: float) -> tuple[Candidate, list[dict]]:
     """Bidirectional stepwise search from the intercept-only model, minimising
     ``-2 loglik + k * parameters``; each step takes the best single addition or
     removal and the search stops when none improves the criterion."""
     feats = list(feats)
     current = fit_together(data, feats, [Candidate((), np.zeros(1))])[0]
     history = [{"step": 0, "action": "start", "term": None, "criterion": information_criterion(current, k)}]
-    limit = max_steps if max_steps is not None else 4 * len(feats) + 4
-    for step in range(1, limit + 1):
+    for step in count(1):  # ends, since each step lowers the criterion
         cands = []
         pos = {t: i + 1 for i, t in enumerate(current.terms)}
         for f in feats:

@@ -2,7 +2,7 @@
 
 Each job takes the session and the folder holding the tables and returns a
 DataFrame; jobs that save tables write them under the session's shared folder
-(see :mod:`riskcards.sources.workspace`) and overwrite them on a rerun.
+(see :mod:`riskcards.sources.workspace`) in a new folder for each run.
 """
 
 from __future__ import annotations

@@ -45,7 +45,7 @@ def score_applications_stream(
 
     The scorecard is fitted on the batch table in ``data_dir`` by the first run; it is not
     refitted as rows arrive or when the job restarts."""
-    base = job_dir(spark, "application_scores", data_dir, source_dir or data_dir, output_dir=output_dir)
+    base = job_dir(spark, "application_scores", data_dir, source_dir or data_dir, output_dir=output_dir, resume=True)
     columns = [ID, *score_columns(fixed_logit(_saved_scorecard(spark, data_dir, f"{base}/scorecard").woe_columns()))]
     own_table = table_path(data_dir, "applications")
     stream = S.read_stream(spark, source_dir or own_table, APPLICATIONS, file_glob if source_dir else "*.parquet")

@@ -122,12 +122,12 @@ def write_table(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Write a stage's output, replacing whatever a previous run left at ``path``.
+    """Write a stage's output to ``path``, which must not exist yet.
 
     Parquet is the default. ``fmt='csv'`` writes gzip-compressed CSV with a header,
     the form the raw extracts arrive in.
     """
-    w = df.write.mode("overwrite")
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,18 +34,18 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, *keys: str, output_dir: str | None = None) -> str:
+def job_dir(spark: SparkSession, job: str, *keys: str, output_dir: str | None = None, resume: bool = False) -> str:
     """Folder for one job's outputs.
 
     ``keys`` (for example the input folder) are hashed into the name so that runs
-    over different inputs do not overwrite each other, while reruns over the same
-    input replace their own outputs.
+    over different inputs stay apart. Each run gets a new folder in it, named by its time,
+    and leaves earlier ones as they are; with ``resume`` all runs share one.
     """
     base = output_dir.rstrip("/") if output_dir else f"{shared_dir(spark)}/riskcards"
     if keys:
         tag = hashlib.sha1("|".join(keys).encode()).hexdigest()[:12]
-        return f"{base}/{job}-{tag}"
-    return f"{base}/{job}"
+        job = f"{job}-{tag}"
+    return f"{base}/{job}" if resume else f"{base}/{job}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
