@@ -11,17 +11,18 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskcards.llm.latent import fit_projection, latent_vectors
 from riskcards.llm.words import slices, split_words
-from riskcards.sources.workspace import reliable_checkpoint
+from riskcards.sources.workspace import job_dir, reliable_checkpoint
 
 AXES = ("source", "lang", "topic")
 TOPICS = 8
-MAX_LEVELS = 1000  # sources and languages with a weight of their own; all smaller ones share one
-OTHER = "(other)"
+LEVELS = [f"level_{a}" for a in AXES]
+ROUNDS, SETTLED = 500, 1e-9  # raking ends when no cell moves by more than this share of all tokens
+IN_MEMORY = 200_000  # cells that are raked as arrays; larger tables are raked in Spark by the same steps
 
 
 def topic_and_tokens(docs: DataFrame, topics: int = TOPICS):
@@ -45,7 +46,7 @@ def topic_and_tokens(docs: DataFrame, topics: int = TOPICS):
     return describe
 
 
-def rake(tokens: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray], total: float, rounds: int = 500) -> np.ndarray:
+def rake(tokens: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray], total: float, rounds: int = ROUNDS) -> np.ndarray:
     """Tokens to take from each cell.
 
     ``levels[i]`` is each cell's level on axis i and ``targets[i]`` the wanted share of each level.
@@ -57,60 +58,102 @@ def rake(tokens: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray]
         for level, target in zip(levels, targets):
             now = np.bincount(level, taken, len(target))
             taken = np.minimum(taken * (target * total / np.maximum(now, 1e-12))[level], tokens)
-        if np.abs(taken - before).max(initial=0) <= 1e-9 * total:
+        if np.abs(taken - before).max(initial=0) <= SETTLED * total:
             break
     return taken
 
 
-def tempered(tokens: pd.Series, power: float) -> pd.Series:
-    """Target shares proportional to the present shares raised to ``power``: below 1 lifts small levels."""
-    share = (tokens / max(tokens.sum(), 1)) ** power
-    return share / max(share.sum(), 1e-12)
+def rake_table(cells: DataFrame, total: float, rounds: int = ROUNDS) -> DataFrame:
+    """``cells`` with the tokens to ``take`` from each, by the steps of ``rake``.
 
+    ``cells`` has the columns ``tokens`` and, for each axis, the level and its target share. Each
+    round is written to shared storage and replaces the round before it.
+    """
+    spark, folder = cells.sparkSession, job_dir(cells.sparkSession, "mixing")
+    present = cells.agg(F.sum("tokens")).first()[0]
+    cells = cells.withColumn("take", F.col("tokens") * F.lit(total / max(present or 0, 1)))
+    for done in range(rounds):
+        cells, steps = cells.withColumn("before", F.col("take")), []
+        for axis, name in zip(AXES, LEVELS):
+            now = cells.groupBy(name).agg(F.greatest(F.sum("take"), F.lit(1e-12)).alias("now"))
+            wanted = F.col("take") * (F.col(f"share_{axis}") * total / F.col("now"))
+            cells = cells.join(F.broadcast(now) if axis == "topic" else now, name).withColumn("take", F.least(wanted, F.col("tokens"))).drop("now").persist()
+            steps.append(cells)
+        cells.write.parquet(f"{folder}/{done}")
+        for step in steps:
+            step.unpersist()
+        cells = spark.read.parquet(f"{folder}/{done}")
+        if done:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{done - 1}")
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        moved = cells.agg(F.max(F.abs(F.col("take") - F.col("before")))).first()[0] or 0.0
+        cells = cells.drop("before")
+        if moved <= SETTLED * total:
+            break
+    return cells
 
-def _level(df: DataFrame, axis: str) -> Column:
-    """The largest levels by number of documents keep their name; nulls are a level of their own."""
-    top = [r[0] for r in df.groupBy(axis).count().orderBy(F.desc("count"), axis).limit(MAX_LEVELS).select(axis).collect()]
-    name = F.coalesce(F.col(axis).cast("string"), F.lit("(none)"))
-    return name if len(top) < MAX_LEVELS else F.when(F.col(axis).isNull() | F.col(axis).isin([t for t in top if t is not None]), name).otherwise(OTHER)
 
+def _with_share(cells: DataFrame, axis: str, wanted: dict[str, float] | None, power: float) -> DataFrame:
+    """``cells`` with the target share of each one's level on an axis.
 
-def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.8, power: float = 0.8, seed: int = 17) -> DataFrame:
+    Without ``wanted``, shares are the present ones raised to ``power``: below 1 lifts small levels.
+    """
+    name = f"level_{axis}"
+    present = cells.groupBy(name).agg(F.sum("tokens").alias("size"))
+    if wanted is None:
+        weight = F.pow(F.col("size"), F.lit(power))
+        share = weight / F.lit(present.agg(F.sum(weight)).first()[0] or 1.0)
+    else:
+        named = cells.sparkSession.createDataFrame([(str(k), float(v)) for k, v in wanted.items()], f"{name} string, named double")
+        present = present.join(named, name, "left")
+        given, rest = present.agg(F.sum("named"), F.sum(F.when(F.col("named").isNull(), F.col("size")))).first()
+        share = F.coalesce(F.col("named"), F.col("size") * F.lit(max(0.0, 1 - (given or 0.0)) / (rest or 1)))
+    return cells.join(present.select(name, share.alias(f"share_{axis}")), name)
+
+
+def _rates(cells: DataFrame, keep: float, in_memory: int) -> DataFrame:
+    """Each cell's levels and the probability to keep its documents."""
+    if cells.count() > in_memory:
+        raked = rake_table(cells, keep * cells.agg(F.sum("tokens")).first()[0])
+        return raked.select(*LEVELS, F.when(F.col("tokens") > 0, F.col("take") / F.col("tokens")).otherwise(1.0).alias("probability"))
+    known = cells.toPandas()
+    tokens, levels, shares = known["tokens"].to_numpy(float), [], []
+    for axis, name in zip(AXES, LEVELS):
+        level, names = pd.factorize(known[name])
+        share = np.zeros(len(names))
+        share[level] = known[f"share_{axis}"]
+        levels.append(level)
+        shares.append(share)
+    taken = rake(tokens, levels, shares, keep * tokens.sum())
+    known["probability"] = np.where(tokens > 0, taken / np.maximum(tokens, 1), 1.0)
+    schema = ", ".join(f"{n} string" for n in LEVELS) + ", probability double"
+    return F.broadcast(cells.sparkSession.createDataFrame(list(known[[*LEVELS, "probability"]].itertuples(index=False, name=None)), schema))
+
+
+def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.8, power: float = 0.8, seed: int = 17, in_memory: int = IN_MEMORY) -> DataFrame:
     """Sample about ``keep`` of all tokens so that the mix meets its targets.
 
     ``docs`` needs ``doc_id, text, source, lang``; other columns are ignored. ``targets`` maps an
     axis (source, lang, topic) to its levels' shares; axes left out are tempered by ``power``,
-    and levels left out share what the named ones leave, in proportion to their tokens. Returns
+    and levels left out share what the named ones leave, in proportion to their tokens. Every source and language has a weight of its own, however many
+    there are; up to ``in_memory`` cells are raked as arrays and more as a Spark table. Returns
     the sampled rows: ``doc_id, source, lang, topic, n_tokens, probability``. Documents without
     tokens have nothing to weigh and are kept. Rows that repeat an id are kept or left together.
     """
     docs = docs.select("doc_id", "text", "source", "lang")
     described = docs.select(
-        "doc_id", "source", "lang", _level(docs, "source").alias("level_source"), _level(docs, "lang").alias("level_lang"),
+        "doc_id", "source", "lang", *[F.coalesce(F.col(a).cast("string"), F.lit("(none)")).alias(f"level_{a}") for a in ("source", "lang")],
         topic_and_tokens(docs)("text").alias("found"),
     ).select("*", F.col("found.topic").cast("string").alias("level_topic"), F.col("found.n_tokens").alias("n_tokens"))
     described = reliable_checkpoint(described)  # read twice below; holds no texts
-    names = [f"level_{a}" for a in AXES]
-    cells = described.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")).toPandas()  # at most (MAX_LEVELS + 1)^2 * TOPICS rows
-    levels, shares = [], []
-    for axis, name in zip(AXES, names):
-        present = cells.groupby(name)["tokens"].sum().astype(float)
-        wanted = (targets or {}).get(axis)
-        if wanted is None:
-            share = tempered(present, power)
-        else:
-            named = pd.Series(wanted, dtype=float).reindex(present.index)
-            rest = present.where(named.isna(), 0)
-            share = named.fillna(0) + max(0.0, 1 - named.sum()) * rest / max(rest.sum(), 1)
-        levels.append(present.index.get_indexer(cells[name]))
-        shares.append(share.to_numpy())
-    tokens = cells["tokens"].to_numpy(float)
-    taken = rake(tokens, levels, shares, keep * tokens.sum())
-    cells["probability"] = np.where(tokens > 0, taken / np.maximum(tokens, 1), 1.0)
-    schema = ", ".join(f"{n} string" for n in names) + ", probability double"
-    rates = docs.sparkSession.createDataFrame(list(cells[[*names, "probability"]].itertuples(index=False, name=None)), schema)
+    counted = described.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")).persist()
+    cells = counted
+    for axis in AXES:
+        cells = _with_share(cells, axis, (targets or {}).get(axis), power)
+    rates = _rates(cells, keep, in_memory)
+    counted.unpersist()
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    mixed = described.join(F.broadcast(rates), names).withColumn("probability", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.col("probability")))
+    mixed = described.join(rates, LEVELS).withColumn("probability", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.col("probability")))
     return mixed.where(chance < F.col("probability")).select("doc_id", "source", "lang", F.col("found.topic").alias("topic"), "n_tokens", "probability")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from riskcards.llm.mixing import mix_documents, mixed_documents, rake
+from riskcards.llm.mixing import mix_documents, mixed_documents, rake, rake_table
 from riskcards.llm.quality import document_quality, quality_scorer
 
 
@@ -48,3 +48,30 @@ def test_mix_of_documents(spark, sf001):
     assert (got.doc_id == 9000).sum() == 2
     assert mix_documents(df.where("doc_id < 0")).count() == 0
     assert 0.6 < mixed_documents(spark, sf001).count() / 1000 < 0.95
+
+
+def test_every_source_has_its_own_weight(spark):
+    rows = [(i, "word " * 20, f"s{i % 1500}" if i < 6000 else "big", "en") for i in range(12_000)]
+    rows += [(20_000 + i, "word " * 20, "rare", "en") for i in range(3)]  # the smallest source of 1502
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").repartition(4)
+    got = mix_documents(df, {"source": {"rare": 0.0, "big": 0.2}}, keep=0.5).toPandas()
+    assert (got.source == "rare").sum() == 0
+    assert abs((got.source == "big").mean() - 0.2) < 0.02
+
+
+def test_raking_a_table_equals_raking_arrays(spark):
+    rows = [(i, "word " * (5 + i % 7), "abbcccc"[i % 7], ["en", "de", None][i % 3]) for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    targets = {"source": {"a": 0.1, "b": 0.3}, "lang": {"en": 0.4, "de": 0.3}}
+    arrays, table = [{r.doc_id: r.probability for r in mix_documents(df, targets, keep=0.5, in_memory=n).collect()} for n in (1000, 0)]
+    assert arrays.keys() == table.keys() and np.allclose([arrays[i] for i in arrays], [table[i] for i in arrays])
+
+
+def test_table_rounds_stop_at_what_a_cell_has(spark):
+    tokens = np.array([900.0, 50, 30, 20])
+    cells = [(int(t), str(i // 2), str(i % 2), "0", [0.1, 0.9][i // 2], [0.6, 0.4][i % 2], 1.0) for i, t in enumerate(tokens)]
+    df = spark.createDataFrame(cells, "tokens long, level_source string, level_lang string, level_topic string, share_source double, share_lang double, share_topic double")
+    got = {(int(r.level_source), int(r.level_lang)): r["take"] for r in rake_table(df, 500, rounds=3).collect()}
+    rows, columns = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
+    want = rake(tokens, [rows, columns, rows * 0], [np.array([0.1, 0.9]), np.array([0.6, 0.4]), np.array([1.0])], 500, rounds=3)
+    assert np.allclose([got[k] for k in zip(rows, columns)], want)
