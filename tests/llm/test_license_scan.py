@@ -41,3 +41,13 @@ def test_alignment_and_empty_table(spark):
     assert align([1, 2, 3, 4, 5], [9, 9, 1, 2, 7, 4, 5, 9], 2) == (4, 2, 7)
     assert align([1, 2, 3, 4], [1, 2, 8, 8, 3, 4], 0) == (4, 0, 6)
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_whole_licenses_are_told_apart(spark):
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0", "LGPL-3.0", "CC0-1.0", "Unlicense", "BSL-1.0"]
+    names += [n for n in LICENSE_TEXTS if n.endswith("file notice")]
+    df = spark.createDataFrame([(i, f"some words before {LICENSE_TEXTS[n]} and after") for i, n in enumerate(names)], "doc_id long, text string")
+    got = scan_licenses(df.repartition(4)).where("best").collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in got) == [(i, n, 1.0) for i, n in enumerate(names)]
+    (mit,) = [r for r in got if r.license == "MIT"]
+    assert mit.snippet.endswith("DEALINGS IN THE SOFTWARE")
