@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskcards.llm.byte_bpe import RANK_FILE, encode_documents, read_ranks
 from riskcards.llm.jaccard_join import similar_documents
-from riskcards.llm.mixing import mix_documents
+from riskcards.llm.mixing import documents_in_mix
 from riskcards.llm.quality import THRESHOLD, train_scorer
 from riskcards.llm.suffix_dedup import remove_repeated_passages
 from riskcards.sources.workspace import shared_dir
@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def sample_to_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents sampled so that sources, languages and topics are less uneven."""
-    return docs.join(mix_documents(docs, keep=0.9).select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return documents_in_mix(docs, keep=0.9)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

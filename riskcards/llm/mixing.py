@@ -135,15 +135,34 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
 
     ``docs`` needs ``doc_id, text, source, lang``; other columns are ignored. ``targets`` maps an
     axis (source, lang, topic) to its levels' shares; axes left out are tempered by ``power``,
-    and levels left out share what the named ones leave, in proportion to their tokens. Every source and language has a weight of its own, however many
-    there are; up to ``in_memory`` cells are raked as arrays and more as a Spark table. Returns
-    the sampled rows: ``doc_id, source, lang, topic, n_tokens, probability``. Documents without
-    tokens have nothing to weigh and are kept. Rows that repeat an id are kept or left together.
+    and levels left out share what the named ones leave, in proportion to their tokens. Every
+    source and language has a weight of its own, however many there are; up to ``in_memory`` cells
+    are raked as arrays and more as a Spark table. Returns the sampled rows: ``doc_id, source, lang, topic, n_tokens, probability``. Documents without
+    tokens have nothing to weigh and are kept. Rows that repeat an id are drawn alike; rows without
+    an id are drawn by their text.
     """
+    return _sample(docs, targets, keep, power, seed, in_memory).drop("text_hash")
+
+
+def documents_in_mix(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``mix_documents`` samples by the same options.
+
+    Rows are found again by all that decides about them, so an id may be missing or repeated.
+    """
+    known = ("doc_id", "source", "lang")
+    sampled = _sample(docs, **options).select("text_hash", *[F.col(c).alias(f"sampled_{c}") for c in known])
+    same = F.xxhash64(docs["text"]) == sampled["text_hash"]
+    for c in known:
+        same &= docs[c].eqNullSafe(sampled[f"sampled_{c}"])
+    return docs.join(sampled, same, "left_semi")
+
+
+def _sample(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.8, power: float = 0.8, seed: int = 17, in_memory: int = IN_MEMORY) -> DataFrame:
+    """The rows of ``mix_documents`` and the hash of each one's text."""
     docs = docs.select("doc_id", "text", "source", "lang")
     described = docs.select(
         "doc_id", "source", "lang", *[F.coalesce(F.col(a).cast("string"), F.lit("(none)")).alias(f"level_{a}") for a in ("source", "lang")],
-        topic_and_tokens(docs)("text").alias("found"),
+        F.xxhash64("text").alias("text_hash"), topic_and_tokens(docs)("text").alias("found"),
     ).select("*", F.col("found.topic").cast("string").alias("level_topic"), F.col("found.n_tokens").alias("n_tokens"))
     described = reliable_checkpoint(described)  # read twice below; holds no texts
     counted = described.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")).persist()
@@ -152,9 +171,10 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
         cells = _with_share(cells, axis, (targets or {}).get(axis), power)
     rates = _rates(cells, keep, in_memory)
     counted.unpersist()
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text_hash", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    chance = F.pmod(draw, F.lit(1 << 40)) / float(1 << 40)
     mixed = described.join(rates, LEVELS).withColumn("probability", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.col("probability")))
-    return mixed.where(chance < F.col("probability")).select("doc_id", "source", "lang", F.col("found.topic").alias("topic"), "n_tokens", "probability")
+    return mixed.where(chance < F.col("probability")).select("doc_id", "source", "lang", F.col("found.topic").alias("topic"), "n_tokens", "probability", "text_hash")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

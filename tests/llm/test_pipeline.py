@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from riskcards.llm.mixing import mix_documents
 
 
 def test_stages_on_documents_with_planted_cases(spark, sf001, tmp_path):
@@ -27,3 +28,14 @@ def test_stages_on_documents_with_planted_cases(spark, sf001, tmp_path):
     assert cut[3].n_chars == len(cut[3].text) and cut[3].spans == "x"
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, df.where("doc_id > 99"), sf001).count() == 0
+
+
+def test_mixing_keeps_documents_without_an_id(spark, sf001):
+    rows = [(i if i % 2 else None, f"word{i} " * 20, "en", None if i % 3 else "s") for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = corpus_pipeline.sample_to_mix(spark, df, sf001)
+    assert got.columns == df.columns
+    drawn = mix_documents(df, keep=0.9).toPandas()
+    without = drawn.doc_id.isna()
+    assert [got.where("doc_id IS NULL").count(), got.count()] == [without.sum(), len(drawn)]
+    assert abs(without.sum() - 1000 * drawn.probability[without].mean()) < 40  # three standard deviations
