@@ -27,9 +27,18 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document (of smallest id) from each group of near duplicates; all others stay."""
+    """One document (of smallest id) from each group of near duplicates; all others stay.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
     extra = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    copies = docs.where("doc_id IS NOT NULL").groupBy("doc_id", F.xxhash64("text")).count().where("count > 1").select("doc_id").distinct()
+    if copies.isEmpty():
+        return kept
+    return kept.join(copies, "doc_id", "left_anti").select(docs.columns).unionByName(
+        kept.join(copies, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    )
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

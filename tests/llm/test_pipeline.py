@@ -39,3 +39,11 @@ def test_mixing_keeps_documents_without_an_id(spark, sf001):
     without = drawn.doc_id.isna()
     assert [got.where("doc_id IS NULL").count(), got.count()] == [without.sum(), len(drawn)]
     assert abs(without.sum() - 1000 * drawn.probability[without].mean()) < 40  # three standard deviations
+
+
+def test_a_row_delivered_twice_stays_once(spark, sf001):
+    text = {i: " ".join(f"w{i}x{k}" for k in range(40)) for i in range(4)}
+    rows = [(1, text[1]), (1, text[1]), (2, text[2]), (2, text[3]), (None, text[0]), (None, text[0]), (3, None), (3, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.text or "") for r in corpus_pipeline.keep_one_of_similar(spark, df, sf001).collect()))
+    assert got == [(0, text[0]), (0, text[0]), (1, text[1]), (2, text[2]), (2, text[3]), (3, "")]
