@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskcards.llm.words import Words, run_hashes, slices, split_words
+from riskcards.llm.words import Words, chunks, run_hashes, slices, split_words
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -159,11 +159,11 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def learn(self, names: list[int], stretches: list[str]) -> None:
-        found = [self.pattern.findall(s) for s in stretches]
+    def learn(self, stretches: list[bytes]) -> None:
+        found = [self.pattern.findall(s.decode()) for s in stretches]
         pieces = [p.encode() for p in dict.fromkeys(chain.from_iterable(found))]
         whole = [p for p in pieces if p in self.merges.rank]
         rest = [p for p in pieces if p not in self.merges.rank]
@@ -176,22 +176,21 @@ class Encoder:
         total = np.concatenate(([0], np.cumsum(counts[piece])))
         ends = total[np.cumsum(sizes)]
         counts_of = np.diff(ends, prepend=0)
-        self.known.update(zip(names, range(len(self.known), len(self.known) + len(names))))
+        self.known.update(zip(stretches, range(len(self.known), len(self.known) + len(stretches))))
         self.starts = np.concatenate((self.starts, len(self.ids) + ends - counts_of))
         self.ids = np.concatenate((self.ids, _gather(ids, np.cumsum(counts) - counts, counts, piece)))
         self.counts = np.concatenate((self.counts, counts_of))
 
     def encode_stretches(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> pa.ListArray:
         """List of token ids for each text; ``first`` is the index of its first stretch."""
-        names, sample, which = np.unique(run_hashes(text, starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) + len(names) > REMEMBERED:
+        sample, which = _distinct(text, starts, ends)
+        if len(self.known) + len(sample) > REMEMBERED:
             self.forget()
-        listed = names.tolist()
-        new = [i for i, name in enumerate(listed) if name not in self.known]
+        raw = text.tobytes()
+        listed = [raw[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist())]
+        new = [s for s in listed if s not in self.known]
         if new:
-            raw = text.tobytes()
-            at = sample[new]
-            self.learn([listed[i] for i in new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            self.learn(new)
         place = np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))[which]
         total = np.concatenate(([0], np.cumsum(self.counts[place])))
         return pa.ListArray.from_arrays(pa.array(total[first].astype(np.int32)), pa.array(_gather(self.ids, self.starts, self.counts, place)))
@@ -214,6 +213,27 @@ class Encoder:
         return pa.concat_arrays([plain, other]).take(pa.array(order))
 
 
+def _distinct(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One index of each distinct run of bytes, and for each run which of these equals it.
+
+    Runs are grouped by hash and then compared byte by byte.
+    """
+    _, sample, which = np.unique(run_hashes(text, starts, ends), return_index=True, return_inverse=True)
+    if not len(starts):
+        return sample, which
+    other = sample[which]
+    same = ends - starts == ends[other] - starts[other]
+    values, place, first = chunks(text, starts, ends)
+    run = np.repeat(np.arange(len(first)), np.diff(first, append=len(values)))
+    same[run[values != values[np.minimum(first[other][run] + place, len(values) - 1)]]] = False
+    if same.all():
+        return sample, which
+    raw = text.tobytes()
+    number: dict[bytes, int] = {}
+    which = np.array([number.setdefault(raw[a:b], len(number)) for a, b in zip(starts.tolist(), ends.tolist())])
+    return np.unique(which, return_index=True)[1], which
+
+
 def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, which: np.ndarray) -> np.ndarray:
     """The chosen runs of ``values``, end to end."""
     size = counts[which]

@@ -22,7 +22,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BARE = _LOWER.copy()
 _BARE[[b for b in range(128) if not chr(b).isalnum()]] = 32
-_BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xA0761D6478BD642F)
 
 
@@ -48,16 +48,44 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each run, independent of where the run lies."""
+    """Hash of ``values[start:end]`` for each run, independent of where the run lies.
+
+    For runs of up to a few hundred values: longer ones could be built to share a hash.
+    """
     up, down = _powers(base, len(values) + 1), _powers(pow(base, -1, 2**64), len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def chunks(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of bytes as eight-byte numbers, the last filled up with zeros.
+
+    Returns the numbers of all runs end to end, the place of each number in its run, and the
+    index of each run's first number. An empty run has one number, 0.
+    """
+    numbers = np.ndarray(len(text) + 1, "<u8", np.concatenate((text, np.zeros(8, np.uint8))), strides=(1,))
+    size = ends - starts
+    count = np.maximum((size + 7) >> 3, 1)
+    last = np.cumsum(count) - 1
+    first = last - count + 1
+    place = np.arange(len(starts) and last[-1] + 1) - np.repeat(first, count)
+    values = numbers[np.repeat(starts, count) + 8 * place]
+    values[last] &= _LOW_BYTES[size - 8 * (count - 1)]
+    return values, place, first
+
+
 def run_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each run of bytes."""
-    return _runs(_BYTE_CODES[text], starts, ends, _BASES[0])
+    """64-bit hash of each run of bytes.
+
+    Every chunk is mixed with its place before the chunks are added up, so patterns in a long
+    word cannot cancel each other out.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    values, place, first = chunks(text, starts, ends)
+    parts = mix(mix(values) + place.astype(np.uint64) * np.uint64(_BASES[0]))
+    return mix(np.add.reduceat(parts, first) + (ends - starts).astype(np.uint64))
 
 
 @dataclass

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from riskcards.llm.byte_bpe import RANK_FILE, SPLIT, Merges, decoder, encode_documents, encoded_documents, read_ranks
+from riskcards.llm import byte_bpe
+from riskcards.llm.words import split_words
+from riskcards.llm.byte_bpe import RANK_FILE, SPLIT, Encoder, Merges, decoder, encode_documents, encoded_documents, read_ranks
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +59,29 @@ def test_merges_out_of_rank_order():
         at += count
 
 
+def mirrored_words() -> tuple[str, str]:
+    """Two made-up words of 4,096 letters that share their hash under any polynomial modulo a power of two."""
+    word, swap = "a", str.maketrans("ab", "ba")
+    for _ in range(12):
+        word += word.translate(swap)
+    return word, word.translate(swap)
+
+
+def test_words_built_to_share_a_hash(tokens, library):
+    one, other = mirrored_words()
+    assert len(set(split_words(pa.array([one, other])).hashes.tolist())) == 2
+    want = [library.encode_ordinary(one), library.encode_ordinary(other)]
+    assert Encoder(tokens).encode(pa.array([one, other])).to_pylist() == want
+    encoder = Encoder(tokens)
+    assert [encoder.encode(pa.array([t])).to_pylist()[0] for t in (one, other)] == want
+
+
+def test_stretches_of_equal_hash_are_told_apart(tokens, library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "run_hashes", lambda text, starts, ends: (ends - starts).astype("uint64") % 3)
+    texts = ["some words of  many sizes", "others, 12 of them\n\n", "x" * 40]
+    assert Encoder(tokens).encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(t) for t in texts]
+
+
 def test_every_document_matches_library(spark, sf0001, tokens, library):
     import hashlib
 
