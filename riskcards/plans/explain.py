@@ -9,6 +9,8 @@ takes the attributes with the largest achievable logit drop first.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from .common import ID
 from .woe import FIXED_BIN_ATTRIBUTES, FIXED_COEFFICIENTS, fitted_fixed_woe, fixed_logit, woe_table_fixed_bins
 
 ICE_FEATURE, ICE_ROWS, ICE_SEED, ICE_POINTS, ICE_RANGE = "EXT_SOURCE_2", 75, 1234, 100, (0.05, 0.95)
+CUTOFF = 0.1  # applicants with a higher probability of default are declined
+LOGIT_CUTOFF = math.log(CUTOFF / (1 - CUTOFF))
 IMMUTABLE = ("CODE_GENDER",)
 MUTABLE = [a for a in FIXED_BIN_ATTRIBUTES if a not in IMMUTABLE]
 # Most distinct approved WoE vectors that may be broadcast as prototypes.
@@ -64,9 +68,9 @@ def _bin_woe(spark: SparkSession, data_dir: str) -> tuple[pd.DataFrame, object,
 
 def declined_rows(enc, apps: DataFrame) -> DataFrame:
     """``SK_ID_CURR``, the five WoE columns and the logit of applications the scorecard
-    declines (probability above 0.5, i.e. logit above 0)."""
+    declines (probability above ``CUTOFF``)."""
     w = apps.select(ID, *[enc.woe_column(a).alias(a) for a in FIXED_BIN_ATTRIBUTES])
-    return w.withColumn("logit", fixed_logit()).where(F.col("logit") > 0)
+    return w.withColumn("logit", fixed_logit()).where(F.col("logit") > LOGIT_CUTOFF)
 
 
 def sparse_counterfactual_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +78,14 @@ def sparse_counterfactual_frame(spark: SparkSession, data_dir: str) -> DataFrame
     ``new_prob`` and ``changes`` (array of attribute, new WoE), gender untouched.
 
     The reachable values of an attribute are the WoE of the bins of the fixed-bin
-    table; the best is the one with the lowest ``b_a * woe``."""
+    table, but for its missing bin; the best is the one with the lowest ``b_a * woe``."""
     bins, enc, apps = _bin_woe(spark, data_dir)
     best: dict[str, float | None] = {}
     for a in MUTABLE:
-        cand = bins[bins["attribute"] == a]
+        cand = bins[(bins["attribute"] == a) & (bins["bin"] != MISSING)]
         b = FIXED_COEFFICIENTS[a]
         best[a] = float(min(cand["woe"], key=lambda w: b * w)) if len(cand) else None
-    cf = CF.sparse_changes(declined_rows(enc, apps), "logit", FIXED_COEFFICIENTS, best, MUTABLE, cutoff=0.0)
+    cf = CF.sparse_changes(declined_rows(enc, apps), "logit", FIXED_COEFFICIENTS, best, MUTABLE, cutoff=LOGIT_CUTOFF)
     return cf.withColumn("new_prob", logistic(F.col("new_score")))
 
 

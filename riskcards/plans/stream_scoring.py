@@ -48,6 +48,8 @@ def score_applications_stream(
     base = job_dir(spark, "application_scores", data_dir, source_dir or data_dir, output_dir=output_dir, resume=True)
     columns = [ID, *score_columns(fixed_logit(_saved_scorecard(spark, data_dir, f"{base}/scorecard").woe_columns()))]
     own_table = table_path(data_dir, "applications")
-    stream = S.read_stream(spark, source_dir or own_table, APPLICATIONS, file_glob if source_dir else "*.parquet")
+    # A stream source must be a folder or a pattern; this pattern fits the table's own path alone, be it file or folder.
+    source = source_dir or f"{own_table[:-1]}[{own_table[-1]}]"
+    stream = S.read_stream(spark, source, APPLICATIONS, file_glob if source_dir else "*.parquet")
     S.append_scores(stream, columns, f"{base}/scores", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/scores")

@@ -26,3 +26,15 @@ def test_ice_curves_are_centred_and_flat_or_falling(spark, sf001):
     if np.all(np.diff(woe) >= 0):
         for _, g in rows.groupby("SK_ID_CURR"):
             assert np.all(np.diff(g.sort_values("grid_index")["ice"].to_numpy()) <= 1e-12)
+
+
+def test_sparse_counterfactuals_of_declined_applicants(spark, sf001):
+    scores = {r.SK_ID_CURR: r.prob for r in wp.score_from_woe(spark, sf001).collect()}
+    got = {r.SK_ID_CURR: r for r in ex.sparse_counterfactuals(spark, sf001).collect()}
+    assert got and set(got) == {i for i, p in scores.items() if p > 0.1}
+    assert all(r.new_prob <= 0.1 and 1 <= r.n_changed <= 4 for r in got.values() if r.found)
+    changes = ex.counterfactual_changes(spark, sf001).toPandas()
+    assert set(changes["SK_ID_CURR"]) == {i for i, r in got.items() if r.found}
+    assert (changes.loc[changes["attribute"] == "CODE_GENDER", "change"] == 0).all()
+    n_changed = changes[changes["change"] != 0].groupby("SK_ID_CURR").size()
+    assert all(got[i].n_changed == n for i, n in n_changed.items())

@@ -32,6 +32,14 @@ def test_stream_resumes_without_loss_or_duplication(spark, sf0001):
     assert np.allclose(got[["logit", "score", "prob"]].to_numpy(), batch[["logit", "score", "prob"]].to_numpy())
 
 
+def test_table_that_is_a_single_file(spark, sf0001, tmp_path):
+    table = spark.read.parquet(f"{sf0001}/applications.parquet").toPandas()
+    table.to_parquet(f"{tmp_path}/applications.parquet")
+    table.to_parquet(f"{tmp_path}/applications-old.parquet")  # another file of the folder, not part of the table
+    got = ss.score_applications_stream(spark, str(tmp_path), output_dir=f"{tmp_path}/out").toPandas()
+    assert sorted(got["SK_ID_CURR"]) == sorted(table["SK_ID_CURR"])
+
+
 def test_table_in_a_folder_keeps_the_first_scorecard(spark, sf0001, tmp_path):
     table = spark.read.parquet(f"{sf0001}/applications.parquet")
     table.repartition(3).write.parquet(f"{tmp_path}/data/applications.parquet")
