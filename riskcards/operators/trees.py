@@ -566,118 +566,3 @@ def fit_monotone_trees(
         return trees
     finally:
         data.unpersist()
-
-
-def fold_forest_histograms(
-    df: DataFrame, features: Sequence[str], label_col: str, id_col: str, n_trees: int, seed: int, fold_col: str = "fold"
-) -> pd.DataFrame:
-    """:func:`forest_histograms` per fold: ``(fold, tree, feature, value, n, events)``.
-    The histogram of a forest trained without fold ``k`` is the total minus fold ``k``."""
-    parts = []
-    folds = [r[0] for r in df.select(fold_col).distinct().collect()]
-    for k in sorted(folds):
-        h = forest_histograms(df.where(F.col(fold_col) == k), features, label_col, id_col, n_trees, seed)
-        parts.append(h.assign(fold=k))
-    return pd.concat(parts, ignore_index=True)
-
-
-def stumps_from_histograms(
-    hist: pd.DataFrame, features: Sequence[str], n_trees: int, min_leaf_share: float, seed: int, max_features: int | None = None
-) -> list[Stump]:
-    """The forest's stumps from ``(tree, feature, value, n, events)`` sums, with the same
-    seeded feature draws as :func:`fit_stump_forest`."""
-    feats = list(features)
-    k = max_features or max(1, int(math.sqrt(len(feats))))
-    stumps = []
-    for t in range(n_trees):
-        ht = hist[hist["tree"] == t]
-        tot_n = ht[ht["feature"] == feats[0]]["n"].sum()
-        tot_e = ht[ht["feature"] == feats[0]]["events"].sum()
-        root = Node(0, 0, float(tot_n), float(tot_e))
-        rng = np.random.default_rng([seed, t])
-        cand = list(rng.choice(feats, size=min(k, len(feats)), replace=False))
-        split = _best_split(ht, root, min_leaf_share * tot_n, cand)
-        if split is None:
-            stumps.append(Stump(t, None, 0.0, root.value, root.value))
-        else:
-            _, f, thr, nl, el, nr, er = split
-            stumps.append(Stump(t, f, float(thr), el / nl, er / nr))
-    return stumps
-
-
-def fit_boosted_paths(
-    counts: DataFrame,
-    features: Sequence[str],
-    specs: Sequence[tuple[float, int | None]],
-    rounds: int,
-    base_score: float = 0.5,
-    reg_lambda: float = 1.0,
-    min_child_weight: float = 1.0,
-    fold_col: str = "fold",
-) -> tuple[list[list[Stump]], float]:
-    """Boosting paths for many ``(rate, held-out fold)`` settings at once on
-    ``(fold, features..., _n, _e)`` counts; each round is one single-stage pass for
-    all paths. A path of ``r`` rounds is the prefix of the longer path."""
-    feats = list(features)
-    base = math.log(base_score / (1 - base_score))
-    data = right_sized(counts.select(F.col(fold_col).alias("_fold"), *[F.col(f).cast("double").alias(f) for f in feats], "_n", "_e"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    schema = T.StructType(
-        [T.StructField("m", T.IntegerType()), T.StructField("feature", T.StringType()), T.StructField("value", T.DoubleType()),
-         T.StructField("g", T.DoubleType()), T.StructField("h", T.DoubleType())]
-    )
-    paths: list[list[Stump]] = [[] for _ in specs]
-    try:
-        for r in range(rounds):
-            models = [list(p) for p in paths]
-
-            def part(batches, models=models):
-                for pdf in batches:
-                    x = pdf[feats].to_numpy(dtype=float)
-                    fold = pdf["_fold"].to_numpy()
-                    n, e = pdf["_n"].to_numpy(dtype=float), pdf["_e"].to_numpy(dtype=float)
-                    for m, (_, held) in enumerate(specs):
-                        use = np.ones(len(pdf), bool) if held is None else fold != held
-                        if not use.any():
-                            continue
-                        xm = x[use]
-                        p = 1.0 / (1.0 + np.exp(-_stump_margin(xm, feats, models[m], base)))
-                        g, h = n[use] * p - e[use], n[use] * p * (1.0 - p)
-                        for j, f in enumerate(feats):
-                            uniq, inv = np.unique(xm[:, j], return_inverse=True)
-                            yield pd.DataFrame({
-                                "m": m, "feature": f, "value": uniq,
-                                "g": np.bincount(inv, weights=g, minlength=len(uniq)),
-                                "h": np.bincount(inv, weights=h, minlength=len(uniq)),
-                            })
-
-            hist = data.mapInPandas(part, schema).toPandas().groupby(["m", "feature", "value"], as_index=False)[["g", "h"]].sum()
-            for m, (rate, _) in enumerate(specs):
-                hm = hist[hist["m"] == m]
-                best = None
-                for f in feats:
-                    hf = hm[hm["feature"] == f].sort_values("value")
-                    gt, ht = hf["g"].sum(), hf["h"].sum()
-                    cg, ch = np.cumsum(hf["g"].to_numpy()), np.cumsum(hf["h"].to_numpy())
-                    vals = hf["value"].to_numpy()
-                    for k in range(len(vals) - 1):
-                        gl, hl = cg[k], ch[k]
-                        gr, hr = gt - gl, ht - hl
-                        if hl < min_child_weight or hr < min_child_weight:
-                            continue
-                        wl, wr = -gl / (hl + reg_lambda), -gr / (hr + reg_lambda)
-                        if wl < wr:
-                            continue
-                        gain = gl * gl / (hl + reg_lambda) + gr * gr / (hr + reg_lambda) - gt * gt / (ht + reg_lambda)
-                        if gain > 1e-12 and (best is None or gain > best[0]):
-                            best = (gain, f, (vals[k] + vals[k + 1]) / 2.0, wl, wr)
-                if best is None:
-                    h0 = hm[hm["feature"] == feats[0]]
-                    v = -rate * h0["g"].sum() / (h0["h"].sum() + reg_lambda)
-                    paths[m].append(Stump(r, None, 0.0, v, v))
-                else:
-                    _, f, thr, wl, wr = best
-                    paths[m].append(Stump(r, f, float(thr), rate * wl, rate * wr))
-        return paths, base
-    finally:
-        data.unpersist()

@@ -6,16 +6,17 @@ and the assignment does not depend on partitioning.
 
 Trees and boosting work on Train collapsed to ``(fold, distinct WoE vector)`` with
 row and default counts, which gives exactly the same fits as the rows themselves.
-All settings and folds are fitted together: one aggregate per tree level, one pass
-per boosting round (shorter paths are prefixes of the longest), one bootstrap pass
-per fold for the whole forest grid (smaller forests are prefixes of the largest).
-A model fitted on all of Train is grown alongside for every setting, so the refit
-costs no extra passes. Held-out AUC is exact (ties count one half).
+Single trees of all settings and folds grow together, one aggregate per level. The forests and
+boosted models are small fits on a bounded table: Spark deals them out, one task for each setting
+and fold. Forests with fewer trees and boosting with fewer rounds are beginnings of the longest
+fit, and shallow trees are deep ones cut off. Every setting is also refitted on all of Train.
+Held-out AUC is exact (ties count one half).
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pandas as pd
@@ -23,18 +24,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranking import seeded_rank
+from ..operators import ensembles as EN
 from ..operators import metrics as M
 from ..operators import network as NN
 from ..operators import trees as TR
 from ..sources.workspace import reliable_checkpoint
 from .common import ID, LABEL
 from .networks import HIDDEN_UNITS, NETWORK_SEED
-from .trees import FEATURES, FOREST_SEED, _sum_columns, woe_frame
+from .trees import FEATURES, FOREST_SEED, woe_frame
 
 FOLD_SEED = 8
 TREE_GRID = {"max_depth": [3, 10, 15], "min_leaf_share": [0.0025, 0.005, 0.01], "folds": 5}
-FOREST_GRID = {"n_trees": [10, 100, 250, 500], "min_leaf_share": [0.0025, 0.005, 0.01], "folds": 3}
-BOOST_GRID = {"rounds": [75, 100, 250], "rate": [0.1, 0.3, 0.5], "folds": 3}
+FOREST_GRID = {"n_trees": [10, 100, 250, 500], "max_depth": [1, 5, 10], "min_leaf_share": [0.0025, 0.005, 0.01], "folds": 3}
+BOOST_GRID = {"rounds": [75, 100, 250], "max_depth": [1, 3, 5], "rate": [0.1, 0.3, 0.5], "folds": 3}
 # MLlib's perceptron: L-BFGS, or gradient descent at three step sizes.
 # Rows per partition of the network's training data: each L-BFGS iteration is a job,
 # so a small table is better served by few tasks.
@@ -102,61 +104,77 @@ def _tree_search(w: DataFrame, train: DataFrame) -> list[tuple]:
     return _summarise("monotone_decision_tree", names, auc, gini)
 
 
-def _forest_prob(stumps: list[TR.Stump]) -> Column:
-    parts = TR.additive_expr(stumps, FEATURES, scale=1.0 / len(stumps))
-    return _sum_columns(list(parts.values()), TR.stump_constant(stumps) / len(stumps))
-
-
-def _forest_search(w: DataFrame, train: DataFrame) -> list[tuple]:
-    k = FOREST_GRID["folds"]
-    tagged = reliable_checkpoint(with_folds(train, k, "fold"))
-    n_max = max(FOREST_GRID["n_trees"])
-    hist = TR.fold_forest_histograms(tagged, FEATURES, LABEL, ID, n_max, FOREST_SEED)
-    keys = ["tree", "feature", "value"]
-    counts = collapsed(tagged, "fold")
-    scorers, names, full = [], [], []
-    for share in FOREST_GRID["min_leaf_share"]:
-        per_fold = {
-            f: TR.stumps_from_histograms(hist[hist["fold"] != f].groupby(keys, as_index=False)[["n", "events"]].sum(),
-                                         FEATURES, n_max, share, FOREST_SEED)
-            for f in range(k)
-        }
-        all_train = TR.stumps_from_histograms(hist.groupby(keys, as_index=False)[["n", "events"]].sum(), FEATURES, n_max, share, FOREST_SEED)
-        for n in FOREST_GRID["n_trees"]:
-            name = f"n_trees={n}, min_leaf_share={share}"
-            names.append(name)
-            for f in range(k):
-                scorers.append((len(scorers), f, _forest_prob(per_fold[f][:n]), name))
-            full.append((name, _forest_prob(all_train[:n])))
-    auc = _held_out_auc(counts, [(m, f, s) for m, f, s, _ in scorers])
-    auc["setting"] = [scorers[m][3] for m in auc["m"]]
-    return _summarise("monotone_random_forest", names, auc, _gini_by_dataset(w, full))
-
-
-def _boost_prob(stumps: list[TR.Stump], base: float) -> Column:
-    parts = TR.additive_expr(stumps, FEATURES)
-    margin = _sum_columns(list(parts.values()), base + TR.stump_constant(stumps))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
-
-def _boost_search(w: DataFrame, train: DataFrame) -> list[tuple]:
-    k = BOOST_GRID["folds"]
-    counts = reliable_checkpoint(collapsed(with_folds(train, k, "fold3"), "fold3"))
-    rates = BOOST_GRID["rate"]
-    specs = [(r, f) for r in rates for f in range(k)] + [(r, None) for r in rates]
-    paths, base = TR.fit_boosted_paths(counts, FEATURES, specs, max(BOOST_GRID["rounds"]))
-    scorers, names, full = [], [], []
-    for i, (rate, held) in enumerate(specs):
-        for n in BOOST_GRID["rounds"]:
-            name = f"rounds={n}, rate={rate}"
-            if held is None:
-                full.append((name, _boost_prob(paths[i][:n], base)))
-            else:
-                scorers.append((len(scorers), held, _boost_prob(paths[i][:n], base), name))
-    names = [f"rounds={n}, rate={r}" for r in rates for n in BOOST_GRID["rounds"]]
-    auc = _held_out_auc(counts, [(m, f, s) for m, f, s, _ in scorers])
-    auc["setting"] = [scorers[m][3] for m in auc["m"]]
-    return _summarise("monotone_boosting", names, auc, _gini_by_dataset(w, full))
+def vector_counts(w: DataFrame, folds: int) -> pd.DataFrame:
+    """Rows and defaults of each distinct WoE vector in each fold of Train; Test rows have fold -1.
+
+    Their number is bounded by the product of the attributes' bins, whatever the number of rows."""
+    train = with_folds(w.where(F.col("dataset") == "Train"), folds, "fold")
+    tagged = train.unionByName(w.where(F.col("dataset") == "Test").withColumn("fold", F.lit(-1)))
+    return collapsed(tagged, "fold").orderBy("fold", *FEATURES).toPandas()
+
+
+def array_auc(score: np.ndarray, n: np.ndarray, events: np.ndarray) -> float | None:
+    """Exact AUC of scored counts, ties counting one half; None if a class is empty."""
+    _, place = np.unique(score, return_inverse=True)
+    good, bad = np.bincount(place, n - events), np.bincount(place, events)
+    pairs = good.sum() * bad.sum()
+    return float((bad * (np.cumsum(good) - good / 2)).sum() / pairs) if pairs else None
+
+
+def _ensemble_search(spark: SparkSession, counts: pd.DataFrame, folds: int, learner: str, fits: list, predictions) -> list[tuple]:
+    """Search ensemble settings, with one task for each fit and held-out fold, and one that refits on all folds.
+
+    ``predictions(fit, rows, x)`` fits on ``rows`` and yields the name and probabilities of every setting it serves."""
+    values = [np.unique(counts[f]) for f in FEATURES]
+    x = np.column_stack([np.searchsorted(v, counts[f]) for f, v in zip(FEATURES, values)]).astype(np.uint8)
+    fold, n, events = (counts[c].to_numpy() for c in ("fold", "_n", "_e"))
+    tasks = [(i, k) for i in range(len(fits)) for k in range(-1, folds)]
+
+    def run(batches):
+        for i, held in (task for pdf in batches for task in zip(pdf["fit"], pdf["held"])):
+            use = (fold >= 0) & (fold != held)
+            rows = []
+            for name, prob in predictions(fits[i], EN.ArrayRows(x[use], n[use], events[use], FOREST_SEED), x):
+                aucs = [array_auc(prob[at], n[at], events[at]) for at in ([fold == held] if held >= 0 else [fold >= 0, fold < 0])]
+                rows.append((name, held, *aucs, *[None] * (2 - len(aucs))))
+            yield pd.DataFrame(rows, columns=["setting", "held", "auc", "test_auc"])
+
+    spread = spark.createDataFrame(tasks, "fit int, held int").repartition(len(tasks), "fit", "held")
+    found = spread.mapInPandas(run, "setting string, held int, auc double, test_auc double").toPandas()
+    refits = found[found["held"] < 0]
+    gini = pd.concat([
+        pd.DataFrame({"setting": refits["setting"], "dataset": d, "gini": 2 * refits[c] - 1}) for d, c in (("Train", "auc"), ("Test", "test_auc"))
+    ])
+    return _summarise(learner, sorted(refits["setting"]), found[found["held"] >= 0], gini)
+
+
+def _forest_search(w: DataFrame, counts: pd.DataFrame) -> list[tuple]:
+    sizes, depths = FOREST_GRID["n_trees"], FOREST_GRID["max_depth"]
+
+    def predictions(share, rows, x):
+        growth = EN.Growth(max(depths), True, share, max(1, math.isqrt(len(FEATURES))), seed=FOREST_SEED)
+        trees = EN.fit_forest(rows, [growth], max(sizes))[0]
+        for depth in depths:
+            total = np.zeros(len(x))
+            for i, tree in enumerate(trees, 1):
+                total = total + tree.predict(x, depth)
+                if i in sizes:
+                    yield f"n_trees={i}, max_depth={depth}, min_leaf_share={share}", total / i
+
+    return _ensemble_search(w.sparkSession, counts, FOREST_GRID["folds"], "monotone_random_forest", FOREST_GRID["min_leaf_share"], predictions)
+
+
+def _boost_search(w: DataFrame, counts: pd.DataFrame) -> list[tuple]:
+    rounds = BOOST_GRID["rounds"]
+
+    def predictions(fit, rows, x):
+        rate, depth = fit
+        trees = EN.boost(rows, [EN.Growth(depth, True, 1.0, boosted=True)], [rate], max(rounds))[0]
+        for n in rounds:
+            yield f"rounds={n}, max_depth={depth}, rate={rate}", EN.boosted_prediction(trees[:n], x)
+
+    fits = list(itertools.product(BOOST_GRID["rate"], BOOST_GRID["max_depth"]))
+    return _ensemble_search(w.sparkSession, counts, BOOST_GRID["folds"], "monotone_boosting", fits, predictions)
 
 
 def _network_search(w: DataFrame, train: DataFrame) -> list[tuple]:
@@ -188,7 +206,8 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     learner, and Train and Test Gini of the settings refitted on all of Train."""
     w = woe_frame(spark, data_dir)
     train = w.where(F.col("dataset") == "Train")
-    rows = _tree_search(w, train) + _forest_search(w, train) + _boost_search(w, train) + _network_search(w, train)
+    counts = vector_counts(w, FOREST_GRID["folds"])
+    rows = _tree_search(w, train) + _forest_search(w, counts) + _boost_search(w, counts) + _network_search(w, train)
     return spark.createDataFrame(
         rows, "learner string, setting string, mean_cv_auc double, chosen boolean, train_gini double, test_gini double"
     )

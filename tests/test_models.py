@@ -189,11 +189,6 @@ def test_models_grown_together_equal_single_fits(woe):
     assert sorted((n.node_id, n.feature, n.threshold, n.n, n.events) for n in got.nodes.values()) == sorted(
         (n.node_id, n.feature, n.threshold, n.n, n.events) for n in tree.nodes.values()
     )
-    stumps, base = TR.fit_boosted_stumps(train, tp.FEATURES, "TARGET", 12, 0.3, 0.5)
-    paths, base2 = TR.fit_boosted_paths(counts, tp.FEATURES, [(0.3, 1), (0.3, None)], 12)
-    assert base == base2
-    assert [(s.feature, round(s.threshold, 12)) for s in paths[1]] == [(s.feature, round(s.threshold, 12)) for s in stumps]
-    assert np.allclose([s.left for s in paths[1]], [s.left for s in stumps], atol=1e-12)
 
 
 def test_stratified_folds(woe):
