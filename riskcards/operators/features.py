@@ -10,7 +10,7 @@ share of a table does not become one huge task; the join then sees one row per k
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -23,6 +23,9 @@ from ..functions.ranking import exact_quantiles
 KEY = "SK_ID_CURR"
 
 
+FIT = object()  # stands for a parameter that is yet to be fitted
+
+
 @dataclass(frozen=True)
 class HistoryFeature:
     """One per-entity aggregate of a child table.
@@ -186,8 +189,11 @@ def fit_utilisation_median(cards: DataFrame) -> float | None:
 
 def card_utilisation(cards: DataFrame, median: float | None = None) -> DataFrame:
     """Add ``utilisation``: balance over limit when finite, else the fitted median."""
-    if median is None:
-        median = fit_utilisation_median(cards)
+    return with_utilisation(cards, fit_utilisation_median(cards) if median is None else median)
+
+
+def with_utilisation(cards: DataFrame, median: float | None) -> DataFrame:
+    """:func:`card_utilisation` with a median that is already known, or NULL if there is none."""
     finite = F.when(F.col("AMT_CREDIT_LIMIT_ACTUAL") != 0, F.col("AMT_BALANCE") / F.col("AMT_CREDIT_LIMIT_ACTUAL"))
     return cards.withColumn("utilisation", F.coalesce(finite, F.lit(median).cast("double")))
 
@@ -234,20 +240,28 @@ def add_history_features(
     previous: DataFrame,
     pos: DataFrame,
     cards: DataFrame,
-    utilisation_median: float | None = None,
+    utilisation_median: float | None | object = FIT,
     key: str = KEY,
 ) -> DataFrame:
     """All twenty history features, then the two exposure-to-income ratios.
 
     Each history table is aggregated once on ``key``; the four aggregates arrive
     hash-partitioned on the key, so the chain of left joins needs no further
-    exchange of the aggregated sides. ``BUREAU_EXP`` and ``HC_EXP`` are consumed by
-    the ratios and dropped.
+    exchange of the aggregated sides. Late months are counted in each balance table and
+    then added up. ``BUREAU_EXP`` and ``HC_EXP`` are consumed by the ratios and dropped.
+
+    ``utilisation_median`` replaces undefined card utilisation. It is fitted on ``cards`` if it
+    is not given; with ``None`` undefined utilisation stays NULL.
     """
+    if utilisation_median is FIT:
+        utilisation_median = fit_utilisation_median(cards)
     out = attach_history(apps, bureau, bureau_specs(), key)
     out = attach_history(out, approved_previous(previous), previous_specs(), key)
-    out = attach_history(out, stack_balances(pos, cards, None), delinquency_specs(), key)
-    out = attach_history(out, card_utilisation(cards, utilisation_median), card_specs(), key)
+    late = delinquency_specs()
+    late_cards = [replace(s, name=f"{s.name}_CARDS") for s in late]
+    out = attach_history(out, pos, late, key)
+    out = attach_history(out, with_utilisation(cards, utilisation_median), [*late_cards, *card_specs()], key)
+    out = out.withColumns({s.name: F.col(s.name) + F.col(c.name) for s, c in zip(late, late_cards)}).drop(*[c.name for c in late_cards])
     out = out.withColumns(
         {
             "EXP_TO_INC": safe_ratio(F.col("BUREAU_EXP") + F.col("HC_EXP"), "AMT_INCOME_TOTAL"),

@@ -27,7 +27,11 @@ def selection_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
     """Train rows with every binned attribute as WoE, in ``(features, n, events)`` form,
     written to the checkpoint folder; constant columns are left out."""
     table, apps, _ = fitted_binning(spark, data_dir)
-    train = B.BinningModel(table).transform(apps.where(F.col("dataset") == "Train"), keep=(ID, LABEL))
+    return encoded_counts(B.BinningModel(table).transform(apps.where(F.col("dataset") == "Train"), keep=(ID, LABEL)))
+
+
+def encoded_counts(train: DataFrame) -> tuple[DataFrame, list[str]]:
+    """:func:`selection_data` of a table that is already encoded."""
     feats = [c for c in train.columns if c not in (ID, LABEL)]
     spread = train.agg(*[(F.max(c) - F.min(c)).alias(c) for c in feats]).first()
     feats = [c for c in feats if spread[c] is not None and spread[c] > 0]
