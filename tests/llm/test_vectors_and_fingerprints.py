@@ -14,6 +14,7 @@ from riskcards.llm.vector_search import nearest_vectors
 def test_recall_ties_and_unusable_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
     monkeypatch.setattr(vector_search, "VECTOR_BLOCK", 150)
+    monkeypatch.setattr(vector_search, "LEAST_BLOCK", 100)
     rng = np.random.default_rng(0)
     data = rng.standard_normal((800, 24)).astype(np.float32)
     data[300:340] = data[10]  # many copies of one vector
@@ -38,6 +39,28 @@ def test_recall_ties_and_unusable_vectors(spark, monkeypatch):
     assert nearest_vectors(df.where("vec_id < 0"), df.where("vec_id < 0")).count() == 0
 
 
+def test_recall_on_embeddings_with_few_exact_distances(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/embeddings.parquet").toPandas()
+    data = np.array(table["embedding"].tolist(), float)
+    ids = table["vec_id"].to_numpy()
+    got = {(r.query_id, r.vec_id) for r in vector_search.similar_embeddings(spark, sf001).collect()}
+    want = set()
+    for q in np.flatnonzero(ids % 100 == 0):
+        exact = ((data - data[q]) ** 2).sum(1)
+        exact[q] = np.inf
+        want |= {(ids[q], ids[i]) for i in np.lexsort((ids, exact))[:10]}
+    assert len(got & want) >= 0.97 * len(want)
+    # bounds leave few of many vectors to be compared exactly
+    rng = np.random.default_rng(4)
+    many = rng.standard_normal((20_000, 64))
+    many /= np.linalg.norm(many, axis=1)[:, None]
+    turn, centre = vector_search.rotation(64, 512), many.mean(0)
+    near, error = vector_search.estimate(vector_search.encode(many, centre, turn), many[0], centre, turn)
+    exact = ((many - many[0]) ** 2).sum(1)
+    assert (np.abs(near - exact) <= error).mean() > 0.99
+    assert (near - error <= np.partition(near + error, 10)[10]).mean() < 0.1
+
+
 def test_edits_and_next_document(spark):
     rng = np.random.default_rng(1)
     texts = {i * 3: " ".join("".join(rng.choice(list("abcdefé😀"), 5)) for _ in range(rng.integers(1, 200))) for i in range(60)}
