@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import binning as B
@@ -22,7 +22,7 @@ from ..sources import catalog as cat
 from ..sources.tables import write_table
 from ..sources.workspace import job_dir, reliable_checkpoint
 from .binning import _table_frame
-from .common import ID, LABEL, load
+from .common import ID, LABEL, applications_split, load
 from .features import build_feature_table
 from .selection import VIF_LIMIT, encoded_counts
 
@@ -116,6 +116,40 @@ def score_applicants(spark: SparkSession, data_dir: str, card: Card) -> DataFram
     return card.score(feat.add_history_features(apps, *histories, utilisation_median=card.utilisation_median), [ID])
 
 
+def card_drift(scored: DataFrame, attributes: list[str]) -> DataFrame:
+    """Compare Test with Train rows in every bin.
+
+    ``scored`` has ``dataset``, ``TARGET``, ``prob`` and one column for each of ``attributes`` with
+    the number of the row's bin.
+    """
+    bins = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("int").alias("bin_id")) for a in attributes])).alias("bin")
+    test, train = F.col("dataset") == "Test", F.col("dataset") == "Train"
+    counts = scored.select("dataset", LABEL, "prob", bins).groupBy("bin.attribute", "bin.bin_id").agg(
+        F.count_if(train).alias("train_count"), F.count_if(test).alias("test_count"),
+        F.avg(F.when(test, F.col("prob"))).alias("expected_rate"), F.avg(F.when(test, F.col(LABEL))).alias("default_rate"),
+    )
+    whole = Window.partitionBy("attribute")
+    p, q = (F.col(c) / F.sum(c).over(whole) for c in ("train_count", "test_count"))
+    shares = counts.withColumn("p", p).withColumn("q", q)
+    psi = F.when((F.col("p") > 0) & (F.col("q") > 0), (F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p")))
+    return shares.select("attribute", "bin_id", "train_count", "test_count", psi.alias("psi"), "expected_rate", "default_rate")
+
+
+def monitor_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Does the saved scorecard hold for applicants it was not built on? Mix of applicants in every
+    bin and in score bands of 20 points, and expected against actual defaults."""
+    base = job_dir(spark, "history_scorecard", data_dir, output_dir=output_dir, resume=True)
+    fit_history_card(spark, data_dir, base)
+    card = Card.current(spark, base)
+    apps = feat.application_row_features(applications_split(spark, data_dir)).where("dataset IS NOT NULL")
+    table = feat.add_history_features(apps, *[load(spark, data_dir, t) for t in HISTORY], utilisation_median=card.utilisation_median)
+    model = B.BinningModel(card.bins)
+    places = {f"bin_of_{a}": model.bin_number(a) for a in model.attributes}
+    scored = card.score(table.withColumns(places), ["dataset", LABEL, *places])
+    scored = scored.select("dataset", LABEL, "prob", *[F.col(c).alias(c.removeprefix("bin_of_")) for c in places], F.floor(F.col("score") / card.pdo).alias("SCORE"))
+    return card_drift(scored, [*model.attributes, "SCORE"])
+
+
 def score_with_saved_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and save the history scorecard, load it again and score every application from the raw
     tables: score, probability of default and the attributes that cost most points."""

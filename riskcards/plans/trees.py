@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import PEO, logistic, logit_clipped, points_factor
+from ..functions.distributions import normal_p
+from ..functions.ranking import running_totals
 from ..operators import metrics as M
 from ..operators import trees as TR
 from ..operators.woe import MISSING
@@ -385,21 +387,21 @@ def surrogate_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     stumps, w = fitted_forest(spark, data_dir)
     scored = w.select(*FEATURES, forest_margin(stumps).alias("_m"))
     coef = least_squares(scored, FEATURES, "_m")
-    terms = ["Intercept"] + FEATURES
+    terms = ["intercept"] + FEATURES
     share = float(np.mean([c > 0 for c in coef[1:]]))
     rows = [(t, float(c), share) for t, c in zip(terms, coef)]
     return spark.createDataFrame(rows, "term string, coefficient double, share_positive double")
 
 
 def model_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``model, dataset, TARGET, prob`` for every fitted model and application."""
+    """``model, SK_ID_CURR, dataset, TARGET, prob`` for every fitted model and application."""
     from .networks import fitted_network_scores
 
     w = woe_frame(spark, data_dir)
     tree = TR.fit_monotone_tree(_train(w), FEATURES, LABEL, TREE_DEPTH, TREE_MIN_LEAF)
     forest = TR.fit_stump_forest(_train(w), FEATURES, LABEL, ID, FOREST_TREES, FOREST_MIN_LEAF, seed=FOREST_SEED)
     boost, base = TR.fit_boosted_stumps(_train(w), FEATURES, LABEL, BOOST_ROUNDS, BOOST_RATE, BOOST_BASE)
-    keep = [F.col("dataset"), F.col(LABEL)]
+    keep = [F.col(ID), F.col("dataset"), F.col(LABEL)]
     logit_model = scored_applications(spark, data_dir).select(F.lit("score_from_woe").alias("model"), *keep, "prob")
     frames = [
         logit_model,
@@ -416,3 +418,42 @@ def evaluate_model_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     probs = model_probabilities(spark, data_dir)
     counts = M.score_counts(probs, F.col("prob"), LABEL, ["model", "dataset"]).where(F.col("dataset").isNotNull())
     return M.auc_from_counts(counts, ["model", "dataset"]).select("model", "dataset", "gini")
+
+
+def paired_gini_tests(probs: DataFrame) -> DataFrame:
+    """Compare every pair of models on the same rows: ``model, SK_ID_CURR, TARGET, prob``.
+
+    Each defaulter is placed among the non-defaulters by every model, and each non-defaulter among
+    the defaulters (equal probabilities count half). The variance of the difference between two
+    models' places gives the standard error of the difference between their Ginis.
+    """
+    models = [r.model for r in probs.select("model").distinct().orderBy("model").collect()]
+    counts = M.score_counts(probs, F.col("prob"), LABEL, ["model"])
+    sums = running_totals(counts, "s", ["good", "bad"], ["model"], inclusive=False)
+    places = counts.groupBy("model").agg(F.sum("good").alias("goods"), F.sum("bad").alias("bads")).join(sums, "model").select(
+        "model", F.col("s").alias("prob"),
+        F.when(F.col("goods") > 0, (F.col("cum_good") + F.col("good") / 2) / F.col("goods")).alias("defaulter"),
+        F.when(F.col("bads") > 0, 1 - (F.col("cum_bad") + F.col("bad") / 2) / F.col("bads")).alias("other"),
+    )
+    placed = probs.join(places, ["model", "prob"]).withColumn("place", F.when(F.col(LABEL) == 1, F.col("defaulter")).otherwise(F.col("other")))
+    rows = placed.groupBy(ID, LABEL).pivot("model", models).agg(F.first("place"))
+    stats = []
+    for i, a in enumerate(models):
+        for b in models[i + 1 :]:
+            bad, x, y = F.col(LABEL) == 1, F.col(f"`{a}`"), F.col(f"`{b}`")
+            error = [F.var_samp(F.when(side, x - y)) / F.count_if(side & x.isNotNull()) for side in (bad, ~bad)]
+            stats.append(F.struct(
+                F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), (2 * F.avg(F.when(bad, x)) - 1).alias("gini_a"), (2 * F.avg(F.when(bad, y)) - 1).alias("gini_b"),
+                (2 * F.sqrt(error[0] + error[1])).alias("se"),
+            ))
+    if not stats:
+        stats = [F.lit(None).cast("struct<model_a:string,model_b:string,gini_a:double,gini_b:double,se:double>")]
+    tests = rows.agg(F.array(*stats).alias("t")).select(F.explode("t").alias("t")).select("t.*").where("model_a IS NOT NULL")
+    z = F.when(F.col("se") > 0, F.col("difference") / F.col("se"))
+    tests = tests.withColumn("difference", F.col("gini_a") - F.col("gini_b")).withColumn("z", z)
+    return tests.select("model_a", "model_b", "gini_a", "gini_b", "difference", "se", "z", normal_p(F.col("z")).alias("p_value"))
+
+
+def gini_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gap between two models' Test Ginis could be chance, for every pair of fitted models."""
+    return paired_gini_tests(reliable_checkpoint(model_probabilities(spark, data_dir).where(F.col("dataset") == "Test")))
