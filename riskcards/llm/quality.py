@@ -22,7 +22,10 @@ THRESHOLD = 0.3
 
 
 def vote(texts: pa.Array, projection: np.ndarray, vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Similarity-weighted share of label 1 among the nearest labelled vectors, drawn slightly to 0.5."""
+    """Similarity-weighted share of label 1 among the nearest labelled vectors, drawn slightly to 0.5.
+
+    ``vectors`` are in order of their documents' ids, which decides between equally near ones.
+    """
     z = latent_vectors(texts, projection)
     if not len(labels):
         return np.full(len(z), 0.5)
@@ -32,7 +35,13 @@ def vote(texts: pa.Array, projection: np.ndarray, vectors: np.ndarray, labels: n
     for at in range(0, len(z), 256):
         close = z[at : at + 256] @ vectors.T
         near = np.argpartition(-close, k - 1, axis=1)[:, :k]
-        weight = np.clip(np.take_along_axis(close, near, 1), 0, 1).astype(float) ** 8 * worth[near]
+        value = np.take_along_axis(close, near, 1)
+        edge = value.min(1, keepdims=True)
+        # where more vectors tie for the last places than there are, those of smallest id vote
+        for i in np.flatnonzero((close == edge).sum(1) > (value == edge).sum(1)):
+            above = near[i][value[i] > edge[i]]
+            near[i] = np.r_[above, np.flatnonzero(close[i] == edge[i])[: k - len(above)]]
+        weight = np.clip(value, 0, 1).astype(float) ** 8 * worth[near]
         out[at : at + 256] = ((weight * labels[near]).sum(1) + 0.05) / (weight.sum(1) + 0.1)
     return np.clip(out, 0, 1)
 
@@ -53,9 +62,10 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     def embed(batches):
         for part in slices(batches):
             z = latent_vectors(part["text"], projection)
-            yield pa.RecordBatch.from_arrays([part["quality"].cast(pa.int32()), pa.array([r.tobytes() for r in z], pa.binary())], names=["quality", "vector"])
+            yield pa.RecordBatch.from_arrays([part["labelled"].cast(pa.int64()), part["quality"].cast(pa.int32()), pa.array([r.tobytes() for r in z], pa.binary())], names=["id", "quality", "vector"])
 
-    rows = docs.join(F.broadcast(chosen), docs.doc_id == chosen.labelled).select("quality", "text").mapInArrow(embed, "quality int, vector binary").toPandas()
+    rows = docs.join(F.broadcast(chosen), docs.doc_id == chosen.labelled).select("labelled", "quality", "text").mapInArrow(embed, "id long, quality int, vector binary")
+    rows = rows.toPandas().sort_values(["id", "vector"])
     vectors = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(-1, size)
     model = docs.sparkSession.sparkContext.broadcast((projection, vectors, rows["quality"].to_numpy(float)))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from riskcards.llm import quality
 from riskcards.llm.mixing import mix_documents, mixed_documents, rake, rake_table
 from riskcards.llm.quality import document_quality, quality_scorer
 
@@ -75,3 +76,19 @@ def test_table_rounds_stop_at_what_a_cell_has(spark):
     rows, columns = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
     want = rake(tokens, [rows, columns, rows * 0], [np.array([0.1, 0.9]), np.array([0.6, 0.4]), np.array([1.0])], 500, rounds=3)
     assert np.allclose([got[k] for k in zip(rows, columns)], want)
+
+
+def test_votes_of_the_nearest_by_brute_force(monkeypatch):
+    """Made-up vectors with many ties: every vote is worked out one by one."""
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-1, 2, (400, 5)).astype(np.float32) / 2
+    labels = (rng.random(400) < 0.2).astype(float)
+    texts = rng.integers(-1, 2, (60, 5)).astype(np.float32) / 2
+    monkeypatch.setattr(quality, "latent_vectors", lambda texts, projection: texts)
+    got = quality.vote(texts, None, vectors, labels)
+    for text, score in zip(texts, got):
+        close = vectors @ text
+        near = sorted(range(400), key=lambda i: (-close[i], i))[: quality.NEIGHBOURS]
+        weight = [max(0.0, min(1.0, float(close[i]))) ** 8 * 0.5 / (labels.mean() if labels[i] else 1 - labels.mean()) for i in near]
+        want = (sum(w for w, i in zip(weight, near) if labels[i]) + 0.05) / (sum(weight) + 0.1)
+        assert abs(score - want) < 1e-6
