@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,20 +18,24 @@ def sparse_changes(
     df: DataFrame,
     score_col: str,
     coefficients: Mapping[str, float],
-    best: Mapping[str, float | None],
+    best: Mapping[str, float | Column | None],
     mutable: Sequence[str],
     cutoff: float = 0.0,
 ) -> DataFrame:
     """Add ``found``, ``n_changed``, ``new_score`` and ``changes`` (attribute, new value)
     to rows whose ``score_col`` is above ``cutoff``.
 
-    ``best[a]`` is the value of attribute ``a`` with the lowest contribution
-    ``b_a * x``; moving ``a`` there drops the score by ``b_a * (x_a - best[a])``."""
+    ``best[a]`` is the value that attribute ``a`` may move to, the same for all rows or a column;
+    moving ``a`` there drops the score by ``b_a * (x_a - best[a])``."""
+
+    def target(a: str) -> Column:
+        return best[a] if isinstance(best[a], Column) else F.lit(float(best[a]))
+
     moves = F.array(*[
         F.struct(
-            (F.lit(float(coefficients[a])) * (F.col(a) - F.lit(float(best[a])))).alias("gain"),
+            (F.lit(float(coefficients[a])) * (F.col(a) - target(a))).alias("gain"),
             F.lit(a).alias("attribute"),
-            F.lit(float(best[a])).alias("new_value"),
+            target(a).alias("new_value"),
         )
         for a in mutable if best.get(a) is not None
     ])

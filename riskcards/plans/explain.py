@@ -30,7 +30,6 @@ IMMUTABLE = ("CODE_GENDER",)
 MUTABLE = [a for a in FIXED_BIN_ATTRIBUTES if a not in IMMUTABLE]
 # Most distinct approved WoE vectors that may be broadcast as prototypes.
 MAX_PROTOTYPES = 200_000
-PROTOTYPE_STEPS = 20
 
 
 def ice_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +106,9 @@ def _distance(a: list[Column], b: list[Column]) -> Column:
 
 def prototype_counterfactuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each declined application, the nearest approved applicant with the same gender
-    bin (Euclidean distance in WoE space) and the first point on the way to it, in
-    steps of 1/20, that the scorecard approves.
+    bin (Euclidean distance in WoE space), and the fewest of that applicant's values that the
+    scorecard approves when the declined one takes them over, largest gain first. Every value of
+    the answer is thus a real bin's.
 
     Approved applicants are reduced to their distinct WoE vectors, whose number is
     bounded by the product of the attributes' bin counts; that bound is checked
@@ -122,11 +122,11 @@ def prototype_counterfactuals(spark: SparkSession, data_dir: str) -> DataFrame:
     woe = apps.select(*[enc.woe_column(a).alias(a) for a in FIXED_BIN_ATTRIBUTES]).withColumn("logit", fixed_logit())
     gender = IMMUTABLE[0]
     protos = (
-        woe.where(F.col("logit") <= 0)
-        .select(*FIXED_BIN_ATTRIBUTES, "logit")
+        woe.where(F.col("logit") <= LOGIT_CUTOFF)
+        .select(*FIXED_BIN_ATTRIBUTES)
         .distinct()
         .groupBy(F.col(gender).alias("_g"))
-        .agg(F.collect_list(F.struct(*[F.col(a).alias(a) for a in FIXED_BIN_ATTRIBUTES], "logit")).alias("_protos"))
+        .agg(F.collect_list(F.struct(*[F.col(a).alias(a) for a in FIXED_BIN_ATTRIBUTES])).alias("_protos"))
     )
     dec = declined_rows(enc, apps)
     joined = dec.join(F.broadcast(protos), dec[gender] == protos["_g"], "left")
@@ -137,20 +137,15 @@ def prototype_counterfactuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with_d = F.transform(F.col("_protos"), lambda p: F.struct(dist_to(p).alias("d"), p.alias("p")))
     nearest = F.array_min(with_d)  # smallest distance first, then the smaller vector
-    out = joined.withColumn("_near", nearest)
-    p = F.col("_near.p")
-    # Logit along the segment is linear: logit(x + t (p - x)) = logit_x + t (logit_p - logit_x).
-    steps = [(k + 1) / PROTOTYPE_STEPS for k in range(PROTOTYPE_STEPS)]
-    step_logits = F.array(*[F.col("logit") + F.lit(t) * (p["logit"] - F.col("logit")) for t in steps])
-    first = F.array_position(F.transform(step_logits, lambda z: z <= 0), True)
-    found = F.col("_near").isNotNull() & (first > 0)
-    t = F.when(found, first.cast("double") / F.lit(float(PROTOTYPE_STEPS)))
-    new_woe = [
-        F.when(found, F.col(a) + t * (p[a] - F.col(a))).alias(f"cf_{a}") for a in FIXED_BIN_ATTRIBUTES
-    ]
-    new_logit = F.col("logit") + t * (p["logit"] - F.col("logit"))
+    near = joined.withColumn("_near", nearest)
+    out = CF.sparse_changes(near, "logit", FIXED_COEFFICIENTS, {a: F.col("_near.p")[a] for a in MUTABLE}, MUTABLE, cutoff=LOGIT_CUTOFF)
+    found = F.coalesce("found", F.lit(False))
+
+    def new_value(a: str) -> Column:
+        changed = F.try_element_at(F.filter("changes", lambda c: c["attribute"] == a), F.lit(1))["new_value"]
+        return F.when(found, F.coalesce(changed, F.col(a))).alias(f"cf_{a}")
+
     return out.select(
-        ID, found.alias("found"), F.col("_near.d").alias("prototype_distance"), t.alias("step"),
-        logistic(F.col("logit")).alias("prob"), logistic(new_logit).alias("new_prob"), *new_woe,
+        ID, found.alias("found"), F.col("_near.d").alias("prototype_distance"), "n_changed",
+        logistic(F.col("logit")).alias("prob"), logistic(F.col("new_score")).alias("new_prob"), *[new_value(a) for a in FIXED_BIN_ATTRIBUTES],
     )
-

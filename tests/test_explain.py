@@ -38,3 +38,15 @@ def test_sparse_counterfactuals_of_declined_applicants(spark, sf001):
     assert (changes.loc[changes["attribute"] == "CODE_GENDER", "change"] == 0).all()
     n_changed = changes[changes["change"] != 0].groupby("SK_ID_CURR").size()
     assert all(got[i].n_changed == n for i, n in n_changed.items())
+
+
+def test_prototype_counterfactuals_consist_of_real_bins(spark, sf001):
+    rows = wp.woe_transform_fixed_bins(spark, sf001).toPandas().set_index("SK_ID_CURR")
+    got = ex.prototype_counterfactuals(spark, sf001).toPandas().set_index("SK_ID_CURR")
+    declined = {r.SK_ID_CURR for r in wp.score_from_woe(spark, sf001).where("prob > 0.1").collect()}
+    assert set(got.index) == declined and got["found"].any()
+    hits = got[got["found"]]
+    assert (hits["new_prob"] <= 0.1).all() and hits["n_changed"].between(1, 4).all()
+    for a in rows.columns:
+        assert set(hits[f"cf_{a}"]) <= set(rows[a])
+    assert (hits["cf_CODE_GENDER"] == rows.loc[hits.index, "CODE_GENDER"]).all()
