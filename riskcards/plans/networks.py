@@ -7,20 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import network as NN
+from ..operators.stopped_network import fit_stopped_network
 from .common import ID, LABEL
 
-HIDDEN_UNITS, MAX_ITER, NETWORK_SEED = 100, 100, 42
+HIDDEN_UNITS, MAX_EPOCHS, NETWORK_SEED = 100, 100, 42
 
 
 def fitted_network_scores(spark: SparkSession, w: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every row of ``w`` (WoE features, label and split tag) with the Train-fitted network's ``prob``."""
-    model = NN.fit_network(w.where(F.col("dataset") == "Train"), features, LABEL, HIDDEN_UNITS, MAX_ITER, NETWORK_SEED)
-    return NN.network_prob(model, w)
+    train = w.where(F.col("dataset") == "Train")
+    return fit_stopped_network(train, ID, features, LABEL, HIDDEN_UNITS, MAX_EPOCHS, NETWORK_SEED).prob(w)
 
 
 def neural_network_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of default of every application from a 100-unit one-hidden-layer network."""
+    """Probability of default of every application from a 100-unit one-hidden-layer network,
+    trained for at most 100 epochs and stopped when held-out applicants no longer gain."""
     from .trees import FEATURES, woe_frame
 
     w = woe_frame(spark, data_dir)
