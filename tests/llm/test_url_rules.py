@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from riskcards.llm.url_rules import SITE_RULES, Rule, judge_urls, judged_pages
+from riskcards.llm import url_rules
+from riskcards.llm.url_rules import SITE_RULES, Rule, default_rules, filter_rule, filter_rules, judge_urls, judged_pages
 
 
 def parts(url):
@@ -48,3 +49,46 @@ def test_weights_ties_and_empty_table(spark):
     df = spark.createDataFrame([(1, "http://a/shop/"), (1, "http://a/shop/"), (2, "http://a/xx/shop/")], "page_id long, url string")
     assert sorted((r.page_id, r.rule) for r in judge_urls(df, rules).collect()) == [(1, "first"), (1, "first"), (2, "third")]
     assert judge_urls(df.where("page_id > 9"), rules).count() == 0
+
+
+# made-up block list and addresses
+LINES = [
+    "! a comment", "[header]", None, "", "example.org##.banner", "||script.example^$third-party", "||tracker.example^", "@@||good.tracker.example^",
+    "/Banner/*/img", "|start.example/a", "end.gif|", "/ad[0-9]+x/", "||shop.example/buy", "-promo-", "||tracker.example^",
+]
+ADDRESSES = {
+    "http://tracker.example/": "||tracker.example^",
+    "https://a.Tracker.example:80/x": "||tracker.example^",
+    "https://good.tracker.example/x": "@@||good.tracker.example^",
+    "http://nottracker.example/": None,
+    "http://tracker.example.org/": None,
+    "http://b.example/BANNER/1/img2": "/Banner/*/img",
+    "http://start.example/abc": "|start.example/a",
+    "http://x.start.example/abc": None,
+    "http://c.example/the-end.gif": "end.gif|",
+    "http://c.example/the-end.gif/2": None,
+    "http://c.example/ad77x": "/ad[0-9]+x/",
+    "http://shop.example/buyers": "||shop.example/buy",
+    "http://c.example/big-promo-now": "-promo-",
+    "http://script.example/": None,
+}
+
+
+def test_block_list_lines(spark):
+    rules = filter_rules(spark.createDataFrame([(x,) for x in LINES], "line string"))
+    pages = spark.createDataFrame(list(enumerate([*ADDRESSES, None, *ADDRESSES])), "page_id long, url string")
+    got = {r.page_id: r for r in judge_urls(pages, rules).collect()}
+    want = [*ADDRESSES.values(), None, *ADDRESSES.values()]
+    assert [got[i].rule for i in range(len(want))] == want
+    assert {r.verdict for r in got.values() if r.rule and r.rule[0] != "@"} == {"block"} and got[2].verdict == "allow"
+    listed = [r for r in map(filter_rule, LINES) if r]
+    assert {r.page_id: r.rule for r in judge_urls(pages, listed).collect()} == {i: r.rule for i, r in got.items()}
+    assert judge_urls(pages, rules.limit(0)).where("rule IS NULL AND verdict = 'allow'").count() == len(want)
+
+
+def test_long_lists_are_joined_with_the_same_result(spark, monkeypatch):
+    hosts = ["ads.example.net", "example.com", "a.org", "casino-bet.net", "x.example.net", "plain.io", ""]
+    pages = spark.createDataFrame([(i, f"http://{h}{p}") for i, (h, p) in enumerate((h, p) for h in hosts for p in ("", "/en/", "/de/x", "/fr/"))], "page_id long, url string")
+    want = sorted(judge_urls(pages).collect(), key=lambda r: r.page_id)
+    monkeypatch.setattr(url_rules, "SENT_RULES", len(default_rules()) - 1)
+    assert sorted(judge_urls(pages).collect(), key=lambda r: r.page_id) == want
