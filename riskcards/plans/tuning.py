@@ -6,9 +6,9 @@ and the assignment does not depend on partitioning.
 
 Trees and boosting work on Train collapsed to ``(fold, distinct WoE vector)`` with
 row and default counts, which gives exactly the same fits as the rows themselves.
-Single trees of all settings and folds grow together, one aggregate per level. The forests and
-boosted models are small fits on a bounded table: Spark deals them out, one task for each setting
-and fold. Forests with fewer trees and boosting with fewer rounds are beginnings of the longest
+Single trees of all settings and folds grow together, one aggregate per level. The forests,
+boosted models and networks are small fits on a bounded table: Spark deals them out, one task for each
+setting and fold. Forests with fewer trees and boosting with fewer rounds are beginnings of the longest
 fit, and shallow trees are deep ones cut off. Every setting is also refitted on all of Train.
 Held-out AUC is exact (ties count one half).
 """
@@ -37,10 +37,7 @@ FOLD_SEED = 8
 TREE_GRID = {"max_depth": [3, 10, 15], "min_leaf_share": [0.0025, 0.005, 0.01], "folds": 5}
 FOREST_GRID = {"n_trees": [10, 100, 250, 500], "max_depth": [1, 5, 10], "min_leaf_share": [0.0025, 0.005, 0.01], "folds": 3}
 BOOST_GRID = {"rounds": [75, 100, 250], "max_depth": [1, 3, 5], "rate": [0.1, 0.3, 0.5], "folds": 3}
-# MLlib's perceptron: L-BFGS, or gradient descent at three step sizes.
-# Rows per partition of the network's training data: each L-BFGS iteration is a job,
-# so a small table is better served by few tasks.
-NETWORK_ROWS_PER_PARTITION = 200_000
+# L-BFGS, or gradient descent at three step sizes.
 NETWORK_GRID = {"settings": [("l-bfgs", 0.03), ("gd", 0.01), ("gd", 0.001), ("gd", 0.0001)], "folds": 5, "max_iter": 100}
 
 
@@ -70,10 +67,13 @@ def _held_out_auc(counts: DataFrame, scorers: list[tuple[int, int, Column]]) ->
 
 
 def _gini_by_dataset(w: DataFrame, named: list[tuple[str, Column]]) -> pd.DataFrame:
-    """Train and Test Gini of each named probability column over the WoE frame."""
-    long = w.select("dataset", LABEL, F.explode(F.array(*[F.struct(F.lit(n).alias("setting"), c.alias("p")) for n, c in named])).alias("x"))
-    counts = M.score_counts(long.select("dataset", LABEL, "x.setting", "x.p"), F.col("p"), LABEL, ["setting", "dataset"])
-    return M.auc_from_counts(counts, ["setting", "dataset"]).select("setting", "dataset", "gini").toPandas()
+    """Train and Test Gini of each named probability column over the distinct WoE vectors."""
+    counts = TR.right_sized(reliable_checkpoint(collapsed(w, "dataset")))
+    long = counts.select("fold", "_n", "_e", F.explode(F.array(*[F.struct(F.lit(n).alias("setting"), c.alias("p")) for n, c in named])).alias("x"))
+    per_score = long.groupBy("x.setting", F.col("fold").alias("dataset"), F.col("x.p").alias("s")).agg(
+        F.sum(F.col("_n") - F.col("_e")).cast("long").alias("good"), F.sum("_e").cast("long").alias("bad")
+    )
+    return M.auc_from_counts(per_score, ["setting", "dataset"]).select("setting", "dataset", "gini").toPandas()
 
 
 def _summarise(learner: str, settings: list[str], per_fold: pd.DataFrame, gini: pd.DataFrame | None) -> list[tuple]:
@@ -91,7 +91,7 @@ def _summarise(learner: str, settings: list[str], per_fold: pd.DataFrame, gini:
 
 def _tree_search(w: DataFrame, train: DataFrame) -> list[tuple]:
     k = TREE_GRID["folds"]
-    counts = reliable_checkpoint(collapsed(with_folds(train, k, "fold5"), "fold5"))
+    counts = TR.right_sized(reliable_checkpoint(collapsed(with_folds(train, k, "fold5"), "fold5")))
     settings = list(itertools.product(TREE_GRID["max_depth"], TREE_GRID["min_leaf_share"]))
     specs = [TR.TreeSpec(d, s, f) for d, s in settings for f in range(k)] + [TR.TreeSpec(d, s, None) for d, s in settings]
     trees = TR.fit_monotone_trees(counts, FEATURES, specs)
@@ -121,8 +121,8 @@ def array_auc(score: np.ndarray, n: np.ndarray, events: np.ndarray) -> float | N
     return float((bad * (np.cumsum(good) - good / 2)).sum() / pairs) if pairs else None
 
 
-def _ensemble_search(spark: SparkSession, counts: pd.DataFrame, folds: int, learner: str, fits: list, predictions) -> list[tuple]:
-    """Search ensemble settings, with one task for each fit and held-out fold, and one that refits on all folds.
+def _dealt_search(spark: SparkSession, counts: pd.DataFrame, folds: int, learner: str, fits: list, predictions) -> list[tuple]:
+    """Search the settings of a learner, with one task for each fit and held-out fold, and one that refits on all folds.
 
     ``predictions(fit, rows, x)`` fits on ``rows`` and yields the name and probabilities of every setting it serves."""
     values = [np.unique(counts[f]) for f in FEATURES]
@@ -161,7 +161,7 @@ def _forest_search(w: DataFrame, counts: pd.DataFrame) -> list[tuple]:
                 if i in sizes:
                     yield f"n_trees={i}, max_depth={depth}, min_leaf_share={share}", total / i
 
-    return _ensemble_search(w.sparkSession, counts, FOREST_GRID["folds"], "monotone_random_forest", FOREST_GRID["min_leaf_share"], predictions)
+    return _dealt_search(w.sparkSession, counts, FOREST_GRID["folds"], "monotone_random_forest", FOREST_GRID["min_leaf_share"], predictions)
 
 
 def _boost_search(w: DataFrame, counts: pd.DataFrame) -> list[tuple]:
@@ -174,31 +174,20 @@ def _boost_search(w: DataFrame, counts: pd.DataFrame) -> list[tuple]:
             yield f"rounds={n}, max_depth={depth}, rate={rate}", EN.boosted_prediction(trees[:n], x)
 
     fits = list(itertools.product(BOOST_GRID["rate"], BOOST_GRID["max_depth"]))
-    return _ensemble_search(w.sparkSession, counts, BOOST_GRID["folds"], "monotone_boosting", fits, predictions)
-
-
-def _network_search(w: DataFrame, train: DataFrame) -> list[tuple]:
-    k = NETWORK_GRID["folds"]
-    tagged = TR.right_sized(reliable_checkpoint(with_folds(train, k, "fold")), NETWORK_ROWS_PER_PARTITION).persist()
-    names, rows = [], []
-    for solver, step in NETWORK_GRID["settings"]:
-        name = f"solver={solver}, step_size={step}"
-        names.append(name)
-        for f in range(k):
-            model = NN.fit_network(tagged.where(F.col("fold") != f), FEATURES, LABEL, HIDDEN_UNITS, NETWORK_GRID["max_iter"],
-                                   NETWORK_SEED, step, solver)
-            held = NN.network_prob(model, tagged.where(F.col("fold") == f))
-            counts = M.score_counts(held, F.col("prob"), LABEL)
-            auc = M.auc_from_counts(counts).first()["auc"]
-            rows.append({"setting": name, "auc": auc})
-    per_fold = pd.DataFrame(rows)
-    mean = per_fold.groupby("setting")["auc"].mean()
-    best = max(names, key=lambda s: (mean[s], -names.index(s)))
-    solver, step = NETWORK_GRID["settings"][names.index(best)]
-    model = NN.fit_network(train, FEATURES, LABEL, HIDDEN_UNITS, NETWORK_GRID["max_iter"], NETWORK_SEED, step, solver)
-    scored = NN.network_prob(model, w)
-    gini = _gini_by_dataset(scored, [(best, F.col("prob"))])
-    return _summarise("neural_network_benchmark", names, per_fold, gini)
+    return _dealt_search(w.sparkSession, counts, BOOST_GRID["folds"], "monotone_boosting", fits, predictions)
+
+
+def _network_search(w: DataFrame) -> list[tuple]:
+    counts = vector_counts(w, NETWORK_GRID["folds"])
+    values = [np.unique(counts[f]) for f in FEATURES]
+
+    def predictions(fit, rows, x):
+        solver, step = fit
+        woe, used = (np.column_stack([v[bins[:, i]] for i, v in enumerate(values)]) for bins in (x, rows.x))
+        weights = NN.fit_network(used, rows.n, rows.events, HIDDEN_UNITS, NETWORK_GRID["max_iter"], NETWORK_SEED, step, solver)
+        yield f"solver={solver}, step_size={step}", NN.network_prob(weights, woe)
+
+    return _dealt_search(w.sparkSession, counts, NETWORK_GRID["folds"], "neural_network_benchmark", NETWORK_GRID["settings"], predictions)
 
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +196,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     w = woe_frame(spark, data_dir)
     train = w.where(F.col("dataset") == "Train")
     counts = vector_counts(w, FOREST_GRID["folds"])
-    rows = _tree_search(w, train) + _forest_search(w, counts) + _boost_search(w, counts) + _network_search(w, train)
+    rows = _tree_search(w, train) + _forest_search(w, counts) + _boost_search(w, counts) + _network_search(w)
     return spark.createDataFrame(
         rows, "learner string, setting string, mean_cv_auc double, chosen boolean, train_gini double, test_gini double"
     )
