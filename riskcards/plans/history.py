@@ -67,9 +67,14 @@ SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS n_rows,
 AUDIT_HISTORY_TABLES_SQL = " UNION ALL ".join(_audit_sql(name, late) for name, late in LATE.items())
 
 
+ROWS_PER_TASK = 500_000
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often loans recover, stay or get worse from one month to the next, by source and days overdue."""
     rows = feat.stack_balances(load(spark, data_dir, "pos_cash_balance"), load(spark, data_dir, "credit_card_balance"), "source")
+    # A loan's rows meet in one task, and tasks hold about as many rows whatever the size of the tables.
+    rows = rows.select("source", "SK_ID_PREV", "MONTHS_BALANCE", "SK_DPD_DEF").repartition(rows.count() // ROWS_PER_TASK + 1, "source", "SK_ID_PREV")
     months = rows.groupBy("source", "SK_ID_PREV", "MONTHS_BALANCE").agg(F.max("SK_DPD_DEF").alias("days"))
     days = F.col("days")
     state = F.when(days >= 60, "60+").when(days >= 30, "30-59").when(days >= 1, "1-29").otherwise("0")

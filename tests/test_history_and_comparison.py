@@ -81,3 +81,12 @@ def test_drift_of_a_small_card(spark):
     assert [(got[b].train_count, got[b].test_count) for b in (0, 1, 2)] == [(2, 2), (2, 0), (0, 1)]
     assert got[0].psi == pytest.approx((2 / 3 - 0.5) * math.log(4 / 3)) and got[1].psi is None
     assert got[0].expected_rate == pytest.approx(0.4) and got[0].default_rate == 0.5 and got[1].default_rate is None
+
+
+def test_roll_rates_deal_loans_to_tasks_of_bounded_size(spark, sf0001, monkeypatch):
+    want = {tuple(r) for r in hp.delinquency_roll_rates(spark, sf0001).collect()}
+    monkeypatch.setattr(hp, "ROWS_PER_TASK", 500)
+    rates = hp.delinquency_roll_rates(spark, sf0001)
+    rows = sum(spark.read.parquet(f"{sf0001}/{t}.parquet").count() for t in ("pos_cash_balance", "credit_card_balance"))
+    assert "SK_ID_PREV#" in (plan := rates._jdf.queryExecution().optimizedPlan().toString()) and f"], {rows // 500 + 1}" in plan
+    assert {tuple(r) for r in rates.collect()} == want
