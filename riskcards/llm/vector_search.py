@@ -3,10 +3,10 @@
 Vectors are centred, scaled to length one and turned at random into a space of more dimensions; a
 code keeps one bit for each of them. With two correction scalars per vector, the packed bits give an
 unbiased estimate of its inner product with a query, and a bound on the error. Only vectors whose
-distance may be among a query's smallest are fetched and compared exactly.
+distance may be among a query's smallest are compared exactly.
 
-Queries and codes are dealt into blocks of bounded size, and each pair of blocks is one task's work.
-Whole vectors are never copied between blocks, only their codes.
+Queries and vectors are dealt into blocks of bounded size, and each pair of blocks is one task's work.
+Only a query's nearest vectors of each block leave the task.
 """
 
 from __future__ import annotations
@@ -98,13 +98,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
         turn = rotation(d, bits)
         for batch in batches:
             packed, length, captured = encode(matrix(batch["embedding"]), centre, turn)
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array([r.tobytes() for r in packed], pa.binary()), pa.array(length), pa.array(captured)], names=["vec_id", "code", "length", "captured"])
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], pa.array([r.tobytes() for r in packed], pa.binary()), pa.array(length), pa.array(captured)], names=["vec_id", "embedding", "code", "length", "captured"])
 
     def search(asked: pa.Table, coded: pa.Table) -> pa.Table:
-        """For each query, the vectors of a block that may be among its ``k`` nearest."""
+        """The ``k`` nearest vectors of a block to each query; codes tell which ones to compare exactly."""
         found = []
         if asked.num_rows and coded.num_rows:
-            turn, ids = rotation(d, bits), coded["vec_id"].to_numpy()
+            turn, ids, whole = rotation(d, bits), coded["vec_id"].to_numpy(), matrix(coded["embedding"])
             codes = (np.frombuffer(b"".join(coded["code"].to_pylist()), np.uint64).reshape(len(ids), -1), coded["length"].to_numpy(), coded["captured"].to_numpy())
             for query_id, query in zip(asked["vec_id"].to_numpy(), matrix(asked["embedding"])):
                 near, error = estimate(codes, query, centre, turn)
@@ -112,9 +112,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
                 most = near + error
                 limit = np.partition(most, k - 1)[k - 1] if len(ids) > k else np.inf
                 able = np.flatnonzero((near - error <= limit) & (near < np.inf))
-                found.append((np.full(len(able), query_id), ids[able], near[able] - error[able], most[able]))
-        parts = [np.concatenate(x) for x in zip(*found)] or [np.zeros(0, t) for t in (np.int64, np.int64, float, float)]
-        return pa.table([pa.array(x) for x in parts], names=["query_id", "vec_id", "least", "most"])
+                score = np.sqrt(((whole[able] - query) ** 2).cumsum(1)[:, -1])  # added up in order, so that equal vectors tie
+                best = np.lexsort((ids[able], score))[:k]
+                found.append((np.full(len(best), query_id), ids[able][best], score[best]))
+        parts = [np.concatenate(x) for x in zip(*found)] or [np.zeros(0, t) for t in (np.int64, np.int64, float)]
+        return pa.table([pa.array(x) for x in parts], names=["query_id", "vec_id", "score"])
 
     def block(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
@@ -123,20 +125,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     asked = queries.withColumn("r", block(rows)).withColumn("c", every(columns)).groupBy("r", "c")
-    coded = stored.mapInArrow(code, "vec_id long, code binary, length double, captured double")
+    coded = stored.mapInArrow(code, "vec_id long, embedding array<double>, code binary, length double, captured double")
     coded = coded.withColumn("c", block(columns)).withColumn("r", every(rows)).groupBy("r", "c")
-    able = asked.cogroup(coded).applyInArrow(search, "query_id long, vec_id long, least double, most double")
-    # what every block kept is narrowed down by the bounds found in all of them
-    sure = Window.partitionBy("query_id").orderBy("most", "vec_id")
-    within = Window.partitionBy("query_id")
-    able = able.withColumn("place", F.row_number().over(sure))
-    able = able.withColumn("limit", F.max(F.when(F.col("place") <= k, F.col("most"))).over(within)).where("least <= limit")
-    pairs = able.select("query_id", "vec_id").join(vectors, "vec_id").join(
-        queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")), "query_id"
-    )
-    square = F.aggregate(F.zip_with("embedding", "query", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, x: total + x)
+    near = asked.cogroup(coded).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    found = pairs.select("query_id", "vec_id", F.sqrt(square).alias("score")).withColumn("rank", F.row_number().over(order))
+    found = near.withColumn("rank", F.row_number().over(order))
     return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

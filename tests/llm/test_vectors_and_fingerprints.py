@@ -94,3 +94,11 @@ def test_order_matters():
     a, b = "first passage of the text, " * 1 + "A" + "qwertyuiop" * 3, "zxcvbnm" * 4 + " and then the second one"
     plain, moved = fingerprint(a + b), fingerprint(b + a)
     assert likeness(plain, fingerprint(a + b)) == 1 > likeness(plain, moved)
+
+
+def test_blocks_return_neighbours_not_candidates(spark):
+    """Made-up vectors: what a block returns is final, so no vector has to be fetched again."""
+    vectors = spark.createDataFrame([(i, [float(v) for v in np.random.default_rng(i).normal(size=8)]) for i in range(60)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 3)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 9
