Audit of history tables: deal rows out before comparing them

Symptom: audit_history_tables spilled to disk on larger tables, because each scanning task first collected all different rows of its share in memory although nearly all rows differ.
Evidence: on 55 million history rows (8 local cores, 5 GB heap) tasks spilled 9563 MB of memory, 904 MB on disk; the largest task held 419 MB.
Fix: rows go straight to as many tasks as their number needs and are compared there; counts by applicant come from a narrow scan of their own.
Effect: at 1 GB of input CPU 1018 -> 723 s, shuffle 3.18 -> 2.75 GB, spill 0.74 -> 0.00 GB, read 0.88 -> 1.01 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 705 -> 168 MB; at 6 GB of input CPU 3814 -> 2397 s, shuffle 20.37 -> 17.12 GB, spill 6.45 -> 0.00 GB, read 5.26 -> 6.04 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 1107 -> 805 MB; with hot keys, at 1 GB of input CPU 960 -> 520 s, shuffle 3.05 -> 2.72 GB, spill 0.78 -> 0.00 GB, read 0.98 -> 1.16 GB, longest task 35 -> 5 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -21,24 +21,25 @@ LATE = {
     "credit_card_balance": "MONTHS_BALANCE > -1",
 }
 
+ROWS_PER_TASK = 500_000
+
 
 def audit_table(rows: DataFrame, applicants: DataFrame, late: str) -> DataFrame:
     """One row of counts on a history table; ``applicants`` holds the known ``SK_ID_CURR``, each once.
 
-    Equal rows are counted once first, then applicants, so a heavy applicant is one row by the
-    time the two tables meet.
+    Each applicant's rows are counted first, so a heavy applicant is one row by the time the two tables meet.
     """
-    distinct = rows.groupBy(*rows.columns).count().select(ID, "count", F.expr(late).alias("late"))
-    own = distinct.groupBy(ID).agg(
-        F.sum("count").alias("n"), F.sum(F.col("count") - 1).alias("repeated"), F.sum(F.when(F.col("late"), F.col("count")).otherwise(0)).alias("late"),
-    )
+    own = rows.groupBy(ID).agg(F.count("*").alias("n"), F.count_if(F.expr(late)).alias("late"))
     # a row without an applicant's id belongs to no application
     met = own.withColumn("here", F.lit(True)).join(applicants.select(F.col(ID).alias("known")), F.col(ID) == F.col("known"), "full")
     largest = F.max(F.when(F.col("here"), F.struct("n", (-F.col(ID)).alias("id"))))
     total = met.agg(
-        F.sum("n").alias("n_rows"), F.sum("repeated").alias("n_repeated"), F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("n_orphans"),
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("n_orphans"),
         F.sum("late").alias("n_late"), F.count_if(F.col("here").isNull()).alias("n_without_history"), largest.alias("largest"),
     )
+    # Most rows differ, so they are dealt out before they are compared: no task holds more than its share of them.
+    different = rows.repartition(rows.count() // ROWS_PER_TASK + 1, *rows.columns).distinct().agg(F.count("*").alias("n_different"))
+    total = total.crossJoin(different).withColumn("n_repeated", F.col("n_rows") - F.col("n_different"))
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_repeated", "n_orphans", "n_late", "n_without_history")]
     return total.select(*counts, (-F.col("largest.id")).alias("largest_applicant"), (F.col("largest.n") / F.col("n_rows")).alias("largest_share"))
 
@@ -67,9 +68,6 @@ SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS n_rows,
 AUDIT_HISTORY_TABLES_SQL = " UNION ALL ".join(_audit_sql(name, late) for name, late in LATE.items())
 
 
-ROWS_PER_TASK = 500_000
-
-
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often loans recover, stay or get worse from one month to the next, by source and days overdue."""
     rows = feat.stack_balances(load(spark, data_dir, "pos_cash_balance"), load(spark, data_dir, "credit_card_balance"), "source")

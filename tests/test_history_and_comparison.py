@@ -25,6 +25,16 @@ def test_audit_counts_equal_rows_as_written(spark):
     assert tuple(empty) == (0, 0, 0, 0, 3, None, None)
 
 
+def test_audit_deals_rows_out_before_it_compares_them(spark, monkeypatch):
+    monkeypatch.setattr(hp, "ROWS_PER_TASK", 4)
+    rows = [(i % 5 or None, x, t, i % 3) for i in range(15) for x in (0.0, -0.0, math.nan, None) for t in ("a", None)]
+    table = spark.createDataFrame(rows, "SK_ID_CURR long, x double, t string, day int").repartition(3)
+    got = hp.audit_table(table, spark.createDataFrame([(1,), (None,)], "SK_ID_CURR long"), "day > 1")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert f"], {len(rows) // 4 + 1}" in plan and "RepartitionByExpression [SK_ID_CURR#" in plan
+    assert tuple(got.first()) == (120, 30, 96, 40, 1, 1, 24 / 120)
+
+
 def test_lookbacks_of_the_features_give_their_counts(spark, sf001):
     got = hp.choose_history_lookbacks(spark, sf001).toPandas().set_index(["measure", "months"]).sort_index()
     assert len(got) == 24 and (got.groupby("measure")["best"].sum() == 1).all()
