Stump forest: add up equal rows before splitting sums by feature

Symptom: fitting the forest of forest_logit_average took most of its Python time on adding up every row ten times for each of 500 trees, so this part grew fastest with the table.
Evidence: Python workers took 347 CPU seconds a GB on 270,001 applications; on local cores 13.2 CPU seconds with 270,001 and 39.8 with 1,350,005 applications.
Fix: rows with equal features and label are added up once for each tree, and only these few sums are dealt out to the features; draws and results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 281 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 950 -> 655 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 325 -> 314 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -258,7 +258,8 @@ def forest_histograms(
 
     Row weights are Poisson(1) draws from a hash of ``(id, seed, tree)``, so the
     forest does not depend on partitioning. Each partition reduces its rows with
-    numpy; Spark sums the partial histograms."""
+    numpy; Spark sums the partial histograms. Rows with equal features and label are
+    added up once for each tree, and only these sums are dealt out to the features."""
     schema = T.StructType(
         [T.StructField("tree", T.IntegerType()), T.StructField("feature", T.StringType()),
          T.StructField("value", T.DoubleType()), T.StructField("n", T.DoubleType()), T.StructField("events", T.DoubleType())]
@@ -269,13 +270,14 @@ def forest_histograms(
         acc: dict[tuple[int, str, float], list[float]] = {}
         for pdf in batches:
             base = pdf["_h"].to_numpy().astype(np.uint64)
-            y = pdf["_y"].to_numpy(dtype=float)
-            cols = {f: pdf[f].to_numpy(dtype=float) for f in feats}
-            codes = {f: np.unique(v, return_inverse=True) for f, v in cols.items()}
+            alike = pdf.groupby([*feats, "_y"], dropna=False).ngroup().to_numpy()
+            kinds = pdf.iloc[np.unique(alike, return_index=True)[1]]
+            y = kinds["_y"].to_numpy(dtype=float)
+            codes = {f: np.unique(kinds[f].to_numpy(dtype=float), return_inverse=True) for f in feats}
             for t in range(n_trees):
                 h = _mix64(base ^ np.uint64(((t + 1) * 0x9E3779B97F4A7C15) & _MASK64))
                 u = (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-                wgt = _poisson_from_uniform(u).astype(float)
+                wgt = np.bincount(alike, weights=_poisson_from_uniform(u))
                 for f in feats:
                     uniq, inv = codes[f]
                     wn = np.bincount(inv, weights=wgt, minlength=len(uniq))

@@ -62,6 +62,24 @@ def test_node_statistics_add_up(spark, sf001):
     assert nodes.loc[0, "woe"] == pytest.approx(0.0, abs=1e-12)
 
 
+def test_forest_histograms_are_sums_of_each_rows_draws(spark):
+    rows = [(i % 40, x, z, y) for i in range(60) for x, z, y in ((0.5 * (i % 3), float(i % 2), i % 2), (None, -0.0, 1), (1.0, 0.0, None if i == 7 else 0))]
+    df = spark.createDataFrame(rows, "id long, x double, z double, y int").coalesce(1)
+    got = TR.forest_histograms(df, ["x", "z"], "y", "id", 5, 3)
+    hashed = np.array([r.h for r in df.select(F.xxhash64("id", F.lit(3)).alias("h")).collect()]).astype(np.uint64)
+    want = []
+    for t in range(5):
+        u = (TR._mix64(hashed ^ np.uint64((t + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(11)) / 2.0**53
+        for j, f in enumerate(["x", "z"]):
+            sums = {}
+            for row, w in zip(rows, TR._poisson_from_uniform(u)):
+                n, e = sums.get(row[j + 1], (0, 0))
+                sums[row[j + 1]] = n + w, e + w * (math.nan if row[3] is None else row[3])
+            want += [(t, f, v, n, e) for v, (n, e) in sums.items()]
+    key = lambda r: str([None if v is None or v != v else v for v in r])
+    assert sorted(map(key, got.itertuples(index=False, name=None))) == sorted(key((t, f, v, float(n), float(e))) for t, f, v, n, e in want)
+
+
 def test_forest_does_not_depend_on_partitioning(woe):
     train = woe.where(F.col("dataset") == "Train")
     a = TR.fit_stump_forest(train.repartition(3), tp.FEATURES, "TARGET", "SK_ID_CURR", 60, 0.0025, seed=7)
