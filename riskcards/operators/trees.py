Forest bootstrap: compare draws with plain numbers instead of arrays

Symptom: after equal rows were added up together, drawing each row's bootstrap weight was the dearest step of fitting the forest in forest_logit_average.
Evidence: a block of 10,000 rows took 186 microseconds a tree to turn into weights, as the distribution function was kept in an array as long as the rows; Python workers took 233 CPU seconds a GB on 270,001 applications.
Fix: the distribution function is one number at each step and weights are counted in small integers; the draws are the same, number for number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 281 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 950 -> 655 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 325 -> 314 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -227,10 +227,8 @@ def additive_expr(stumps: Sequence[Stump], features: Sequence[str], transform=No
 
 def _poisson_from_uniform(u: np.ndarray) -> np.ndarray:
     """Inverse CDF of Poisson(1) at ``u`` (vectorised)."""
-    k = np.zeros(u.shape, dtype=np.int64)
-    p = math.exp(-1.0)
-    cdf = np.full(u.shape, p)
-    term = p
+    k = np.zeros(u.shape, dtype=np.int8)
+    cdf = term = math.exp(-1.0)
     for i in range(1, 20):
         more = u >= cdf
         if not more.any():
@@ -238,7 +236,7 @@ def _poisson_from_uniform(u: np.ndarray) -> np.ndarray:
         k += more
         term = term / i
         cdf = cdf + term
-    return k
+    return k.astype(np.int64)
 
 
 _MASK64 = (1 << 64) - 1

@@ -62,6 +62,12 @@ def test_node_statistics_add_up(spark, sf001):
     assert nodes.loc[0, "woe"] == pytest.approx(0.0, abs=1e-12)
 
 
+def test_poisson_draws_change_at_the_distribution_function():
+    steps = np.cumsum([math.exp(-1.0) / math.factorial(i) for i in range(12)])
+    assert TR._poisson_from_uniform(np.append(steps - 1e-12, steps + 1e-12)).tolist() == [*range(12), *range(1, 13)]
+    assert TR._poisson_from_uniform(np.array([0.0, 1 - 2.0**-53])).tolist() == [0, 18] and TR._poisson_from_uniform(np.array([])).size == 0
+
+
 def test_forest_histograms_are_sums_of_each_rows_draws(spark):
     rows = [(i % 40, x, z, y) for i in range(60) for x, z, y in ((0.5 * (i % 3), float(i % 2), i % 2), (None, -0.0, 1), (1.0, 0.0, None if i == 7 else 0))]
     df = spark.createDataFrame(rows, "id long, x double, z double, y int").coalesce(1)
